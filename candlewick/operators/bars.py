@@ -107,7 +107,7 @@ def duplicate_keys(bars: DataFrame) -> DataFrame:
     differs = F.lit(False)
     for c in cols:
         mixed_nulls = (F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("copies"))
-        differs = differs | mixed_nulls | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+        differs = differs | mixed_nulls | F.coalesce(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"), F.lit(False))
     return (g.filter(F.col("copies") > 1)
              .select("ticker", "time", "copies", differs.alias("conflicting")))
 
