@@ -59,10 +59,21 @@ def clean_daily_bars(bars: DataFrame, cluster: bool = True) -> DataFrame:
     df = bars.select(*BAR_COLUMNS).filter(valid_bar())
     df = blank_non_finite_prices(df)
     if cluster:
-        df = df.repartition("ticker")
+        df = cluster_by_ticker(df)
     return one_per_key(df)
 
 
+def cluster_by_ticker(df: DataFrame) -> DataFrame:
+    """Hash-partition by ticker into ``spark.sql.shuffle.partitions`` partitions.
+
+    The count is explicit so adaptive execution does not fold a small but compute-heavy
+    per-ticker stage (windows plus a pandas pass) into a single task; size the setting to
+    the cluster (a few times its cores) for large runs.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, 1), "ticker")
+
+
 REJECT_REASONS = ["no_time", "bad_close", "bad_volume", "duplicate", "kept"]
 
 
@@ -75,7 +86,7 @@ def classify_bars(bars: DataFrame) -> DataFrame:
     first_fail = (F.when(F.col("time").isNull(), "no_time")
                   .when(~(is_finite("close") & (F.col("close") > 0)), "bad_close")
                   .when(F.col("volume").isNull() | (F.col("volume") <= 0), "bad_volume"))
-    df = bars.select(*BAR_COLUMNS).withColumn("_fail", first_fail).repartition("ticker")
+    df = cluster_by_ticker(bars.select(*BAR_COLUMNS).withColumn("_fail", first_fail))
     w = Window.partitionBy("ticker", "time", F.col("_fail").isNull()).orderBy(
         F.col("volume").desc_nulls_last(), F.col("close").desc_nulls_last(),
         finite_or_null("open").desc_nulls_last(), finite_or_null("high").desc_nulls_last(),

@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from candlewick.session import ship_package
+
 
 def _gram_rows(batches):
     gram = None
@@ -36,6 +38,7 @@ def _sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def fit_least_squares(samples: DataFrame, rcond: float = 1e-12) -> np.ndarray:
     """Least-squares weights (750 coefficients, then the intercept) of ``y ~ flatten(x)``."""
+    ship_package(samples.sparkSession)
     partial = samples.mapInPandas(_gram_rows, "i long, row array<double>")
     summed = partial.groupBy("i").applyInPandas(_sum_rows, "i long, row array<double>")
     rows = sorted(summed.collect(), key=lambda r: r["i"])

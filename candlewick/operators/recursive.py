@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from candlewick.session import ship_package
+
 RSI_PERIOD = 14
 MACD_FAST = 12
 MACD_SLOW = 26
@@ -53,6 +55,7 @@ def macd_values(close: np.ndarray, fast: int = MACD_FAST, slow: int = MACD_SLOW,
 
 def add_recursive_indicators(df: DataFrame) -> DataFrame:
     """Add ``rsi14``, ``macd`` and ``macd_signal``, keeping every input column."""
+    ship_package(df.sparkSession)
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("rsi14", T.DoubleType()),
         T.StructField("macd", T.DoubleType()),

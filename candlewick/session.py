@@ -68,3 +68,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``candlewick`` importable in Python workers (grouped pandas passes and pandas
+    UDFs refer to its functions by module), once per Spark application.
+
+    The package is zipped on the driver and added with ``addPyFile``; Spark distributes it
+    to every executor. On a cluster launched with ``--py-files`` this is a no-op in effect.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    fd, zpath = tempfile.mkstemp(prefix="candlewick-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql", ".cte")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(app)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.session import table_path
+from candlewick.session import ship_package, table_path
 from candlewick.sources.schemas import FEATURE_TABLE, SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (any Spark path works)."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -42,4 +43,5 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
     Passing the schema keeps ``ticker`` text even when partition directories look numeric.
     """
+    ship_package(spark)
     return spark.read.schema(FEATURE_TABLE).parquet(path)
