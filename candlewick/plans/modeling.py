@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import add_trading_days
 from candlewick.operators import models as M
-from candlewick.operators.bars import FINE_TUNE_MIN_ROWS, FORECAST_MIN_ROWS
+from candlewick.operators.bars import FINE_TUNE_MIN_ROWS
 from candlewick.operators.features import latest_per_ticker
 from candlewick.plans import refresh
 from candlewick.plans.daily import clean_bars
@@ -146,14 +146,18 @@ def _score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
              .drop("weights", "x_min", "x_max"))
 
 
-def forecast_long(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Per ticker with 30+ feature rows and per horizon: anchor, prediction and its date."""
+def latest_rows(features: DataFrame, steps: int = M.STEPS) -> DataFrame:
+    """Each ticker's last ``steps`` feature rows (tickers with fewer are dropped), with
+    ``_r`` = 1 on the latest. A per-ticker top-k: Spark plans it as ``WindowGroupLimit``."""
     inputs = features.select("ticker", "time", "close",
                              F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES]).alias("features"))
     w = Window.partitionBy("ticker").orderBy(F.col("time").desc())
-    last = (inputs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= M.STEPS)
-                  .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
-                  .filter(F.col("_n") == M.STEPS))
+    last = inputs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= steps)
+    return last.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker"))).filter(F.col("_n") == steps)
+
+
+def forecast_long(last: DataFrame, models: DataFrame) -> DataFrame:
+    """Per ticker and horizon with a model: prediction at the anchor and its date."""
     scored = _score_rows(last, models)
     pred = M.window_prediction("_dots", F.col("_b"), keys=("ticker", "horizon"))
     scored = scored.withColumn("_p", pred).filter(F.col("_r") == 1)
@@ -163,11 +167,15 @@ def forecast_long(features: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Wide forecast table: anchor time, ticker, close and (date, value) per horizon."""
-    anchors = latest_per_ticker(features.select("ticker", "time", "close"))
-    anchors = anchors.join(features.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")), "ticker")
-    anchors = anchors.filter(F.col("_n") >= FORECAST_MIN_ROWS).drop("_n")
-    long = forecast_long(features, models).select("ticker", "horizon", "pred", "pred_time")
+    """Wide forecast table: anchor time, ticker, close and (date, value) per horizon.
+
+    The last 30 rows per ticker are cut from the feature lineage once (a checkpoint of 30
+    rows a ticker); anchors and predictions both read them.
+    """
+    checkpoint_root(features.sparkSession)
+    last = latest_rows(features).checkpoint()
+    anchors = last.filter(F.col("_r") == 1).select("ticker", "time", "close")
+    long = forecast_long(last, models).select("ticker", "horizon", "pred", "pred_time")
     wide = long.groupBy("ticker").agg(*[
         x for h in HORIZONS for x in (
             F.max(F.when(F.col("horizon") == h, F.col("pred_time"))).alias(f"pred_time_t{h}"),
