@@ -1,8 +1,9 @@
 """Reference SQL kept beside the jobs it describes, used by the tests as an oracle.
 
 The files are DuckDB SQL over the landed tables registered as views under their names.
-A line ``WITH -- include: NAME`` starts the query with the shared common table expressions
-of ``sql/_NAME.cte`` (clean daily bars and their per-ticker series, or one bar per minute).
+A marker ``-- include: NAME`` is replaced by the shared common table expressions of
+``sql/_NAME.cte``: clean daily bars and their per-ticker series, one bar per minute, the
+universe, the recursive averages (RSI, MACD) and the feature columns.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent / "sql"
-_INCLUDE = re.compile(r"WITH -- include: (\w+)")
+_INCLUDE = re.compile(r"-- include: (\w+)")
 
 
 def reference_sql(name: str) -> str:
     """Text of ``plans/sql/<name>.sql`` with its includes spliced in."""
     text = (_HERE / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: "WITH " + (_HERE / f"_{m.group(1)}.cte").read_text().strip() + "\n", text)
+    return _INCLUDE.sub(lambda m: (_HERE / f"_{m.group(1)}.cte").read_text().strip() + "\n", text)
 
 
 def available() -> list[str]:
