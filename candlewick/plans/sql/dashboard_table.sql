@@ -1,18 +1,3 @@
 -- The last year of CORE30 bars with indicators computed over the last two years only.
-WITH RECURSIVE -- include: clean
-, -- include: universe
-, sl AS MATERIALIZED (
-  SELECT * FROM b WHERE "time" BETWEEN TIMESTAMP '2024-12-31' - INTERVAL 730 DAY AND TIMESTAMP '2024-12-31'
-),
-s AS MATERIALIZED (
-  SELECT *, row_number() OVER w - 1 AS i, lag(close) OVER w AS pc, lag(volume) OVER w AS pv
-  FROM sl WINDOW w AS (PARTITION BY ticker ORDER BY "time")
-),
--- include: ema
-, -- include: features
-SELECT "time", open, high, low, close, volume, ticker, volume_ma5, volume_ma20, sma5, sma20, sma50, rsi14,
-       bb_high, bb_low, bb_mid, macd, macd_signal
-FROM features_all
-WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND volume_ma20 IS NOT NULL
-  AND sma50 IS NOT NULL AND rsi14 IS NOT NULL AND bb_high IS NOT NULL AND macd_signal IS NOT NULL
-  AND "time" >= TIMESTAMP '2024-12-31' - INTERVAL 365 DAY
+WITH RECURSIVE -- include: dashboard
+SELECT * FROM dash

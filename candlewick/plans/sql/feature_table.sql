@@ -1,16 +1,3 @@
 -- The 46-column feature table of the CORE30 universe, warm-up and incomplete rows removed.
-WITH RECURSIVE -- include: clean
-, -- include: universe
-, s AS MATERIALIZED (
-  SELECT *, row_number() OVER w - 1 AS i, lag(close) OVER w AS pc, lag(volume) OVER w AS pv
-  FROM b WINDOW w AS (PARTITION BY ticker ORDER BY "time")
-),
--- include: ema
-, -- include: features
-SELECT * FROM features_all
-WHERE COLUMNS(*) IS NOT NULL
-  AND isfinite(ref_price) AND isfinite(price_change_pct) AND isfinite(historical_volatility_20)
-  AND isfinite(volume_change_pct) AND isfinite(sma5_pct) AND isfinite(sma20_pct) AND isfinite(sma50_pct)
-  AND isfinite(rsi14) AND isfinite(bb_high_pct) AND isfinite(bb_low_pct) AND isfinite(macd_pct)
-  AND isfinite(macd_signal_pct) AND isfinite(close_lag1_pct) AND isfinite(close_lag3_pct)
-  AND isfinite(close_lag5_pct)
+WITH RECURSIVE -- include: featuretable
+SELECT * EXCLUDE (ft_dummy) FROM (SELECT *, 0 AS ft_dummy FROM ft)

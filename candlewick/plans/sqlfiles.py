@@ -18,7 +18,12 @@ _INCLUDE = re.compile(r"-- include: (\w+)")
 def reference_sql(name: str) -> str:
     """Text of ``plans/sql/<name>.sql`` with its includes spliced in."""
     text = (_HERE / f"{name}.sql").read_text()
-    return _INCLUDE.sub(lambda m: (_HERE / f"_{m.group(1)}.cte").read_text().strip() + "\n", text)
+    for _ in range(10):
+        expanded = _INCLUDE.sub(lambda m: (_HERE / f"_{m.group(1)}.cte").read_text().strip() + "\n", text)
+        if expanded == text:
+            break
+        text = expanded
+    return text
 
 
 def available() -> list[str]:
