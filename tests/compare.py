@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import math
 
 import duckdb
@@ -21,9 +22,27 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _canonical_json(v):
+    """JSON text compared as parsed JSON: keys sorted, every number as a double."""
+    def walk(x):
+        if isinstance(x, bool) or x is None or isinstance(x, str):
+            return x
+        if isinstance(x, (int, float)):
+            return float(x)
+        if isinstance(x, list):
+            return [walk(y) for y in x]
+        return {k: walk(y) for k, y in x.items()}
+    try:
+        return "json:" + json.dumps(walk(json.loads(v)), sort_keys=True)
+    except ValueError:
+        return v
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, str) and v[:1] in ("[", "{"):
+        return _canonical_json(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, (np.floating,)):
