@@ -120,3 +120,22 @@ def test_missing_model_columns_are_all_named(spark):
         M.model_inputs(df)
     assert "ceiling_floor" in str(err.value) and "target_close_t5" in str(err.value)
     assert "rsi14" not in str(err.value).split(":", 1)[1]
+
+
+def test_training_lowers_loss_on_a_learnable_series(spark):
+    from candlewick.operators import training as TR
+    rng = np.random.default_rng(4)
+    rows = []
+    for t in range(3):
+        x = rng.uniform(size=(120, M.N_FEATURES))
+        y = np.concatenate([[0.0] * 30, [x[i - 1, 0] * 0.8 + 0.1 for i in range(30, 120)]])
+        rows += [(f"T{t}", dt.datetime(2020, 1, 1) + dt.timedelta(days=i), [float(v) for v in x[i]], float(y[i]), "train")
+                 for i in range(120)]
+    df = TR.prepare_rows(spark.createDataFrame(rows, "ticker string, time timestamp_ntz, x array<double>, y double, role string"))
+    w0 = np.zeros(M.N_WEIGHTS)
+    before, n = TR.squared_error(df, w0, "train")
+    w, _ = TR.fit(df, w0, epochs=20, lr=2e-4, batch=16, seed=1)
+    after, _ = TR.squared_error(df, w, "train")
+    assert n == 270 and after < 0.5 * before
+    again, _ = TR.fit(df, w0, epochs=20, lr=2e-4, batch=16, seed=1)
+    assert np.allclose(w, again)
