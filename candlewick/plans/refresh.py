@@ -2,8 +2,9 @@
 dashboard tables.
 
 The clean universe bars are written once (the raw table, partitioned by ticker) and both
-branches read that table back, so the landed table is scanned and cleaned once and each
-branch starts from stored data rather than a long lineage.
+branches read that table back (already one bar per key, so only re-clustered by ticker), so
+the landed table is scanned and cleaned once and each branch starts from stored data rather
+than a long lineage.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
 
     failures = []
     for name, build, write in (
-            ("features", lambda: build_features(B.clean_daily_bars(raw)), lambda df: sinks.write_feature_table(df, feat_path)),
-            ("dashboard", lambda: build_dashboard(B.clean_daily_bars(raw), as_of), lambda df: sinks.publish_dashboard(df, dash_path))):
+            ("features", lambda: build_features(B.cluster_by_ticker(raw)), lambda df: sinks.write_feature_table(df, feat_path)),
+            ("dashboard", lambda: build_dashboard(B.cluster_by_ticker(raw), as_of), lambda df: sinks.publish_dashboard(df, dash_path))):
         try:
             write(build())
         except Exception as exc:  # one branch failing must not stop the other

@@ -1,11 +1,13 @@
 """Table writers and the message topic sink.
 
-Writers compute first and replace second: an empty result leaves the existing table alone,
-and ``isEmpty`` runs on the already-planned DataFrame (it stops at the first row found).
+Writers compute first and replace second: the result is persisted (memory, spilling to
+disk) so the emptiness check and the write share one computation, and an empty result
+leaves the existing table alone.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +27,30 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str],
     ``keep_on_empty`` is set. With ``dynamic`` only the partitions present in ``df`` are
     replaced.
     """
-    if keep_on_empty and df.isEmpty():
-        return False
-    out = df.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode("overwrite").partitionBy(*partition_by)
-    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.parquet(path)
-    return True
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if keep_on_empty and df.isEmpty():
+            return False
+        out = df.repartition(*partition_by)
+        if sort_within:
+            out = out.sortWithinPartitions(*partition_by, *sort_within)
+        writer = out.write.mode("overwrite").partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        writer.parquet(path)
+        return True
+    finally:
+        df.unpersist()
 
 
 def write_raw_bars(bars: DataFrame, path: str) -> bool:
     """Overwrite the raw bar table partitioned by ticker; empty input raises (nothing to do)."""
-    if bars.isEmpty():
-        raise EmptyInputError("no clean bars to store")
-    return overwrite_partitioned(bars, path, ["ticker"], ["time"], keep_on_empty=False)
+    bars = bars.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if bars.isEmpty():
+            raise EmptyInputError("no clean bars to store")
+        return overwrite_partitioned(bars, path, ["ticker"], ["time"], keep_on_empty=False)
+    finally:
+        bars.unpersist()
 
 
 def write_feature_table(features: DataFrame, path: str) -> bool:
@@ -57,10 +67,14 @@ def publish_dashboard(dashboard: DataFrame, path: str) -> bool:
 
 def write_forecasts(forecasts: DataFrame, path: str) -> bool:
     """Replace the forecast table (Snappy Parquet); nothing is written when it is empty."""
-    if forecasts.isEmpty():
-        return False
-    forecasts.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return True
+    forecasts = forecasts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if forecasts.isEmpty():
+            return False
+        forecasts.write.mode("overwrite").option("compression", "snappy").parquet(path)
+        return True
+    finally:
+        forecasts.unpersist()
 
 
 def publish_messages(messages: DataFrame, target: str, value: str = "payload",
