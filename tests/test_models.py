@@ -139,3 +139,39 @@ def test_training_lowers_loss_on_a_learnable_series(spark):
     assert n == 270 and after < 0.5 * before
     again, _ = TR.fit(df, w0, epochs=20, lr=2e-4, batch=16, seed=1)
     assert np.allclose(w, again)
+
+
+def test_lstm_gradient_matches_finite_differences():
+    from candlewick.operators.networks import StackedLSTM
+    assert StackedLSTM().size == 141_217
+    net = StackedLSTM(steps=5, features=3, units=(4, 3, 2), dense=3, dropout=0.0)
+    rng = np.random.default_rng(2)
+    w = net.init(1) + rng.normal(0, 0.1, net.size)
+    x = rng.normal(size=(6, 5, 3))
+    y = rng.normal(size=6)
+    _, grad = net.loss_grad(w, x, y, train=False)
+    for k in rng.choice(net.size, 40, replace=False):
+        wp, wm = w.copy(), w.copy()
+        wp[k] += 1e-6
+        wm[k] -= 1e-6
+        num = (net.loss_grad(wp, x, y, train=False)[0] - net.loss_grad(wm, x, y, train=False)[0]) / 2e-6
+        assert num == pytest.approx(grad[k], abs=1e-7)
+
+
+def test_lstm_trains_in_spark_jobs(spark):
+    from candlewick.operators import training as TR
+    from candlewick.operators.networks import StackedLSTM
+    net = StackedLSTM(units=(8, 6, 4), dense=4, dropout=0.0)
+    rng = np.random.default_rng(6)
+    rows = []
+    for t in range(2):
+        x = rng.uniform(size=(80, M.N_FEATURES))
+        y = np.concatenate([[0.0] * 30, [x[i - 1, 0] * 0.8 + 0.1 for i in range(30, 80)]])
+        rows += [(f"T{t}", dt.datetime(2020, 1, 1) + dt.timedelta(days=i), [float(v) for v in x[i]], float(y[i]), "train")
+                 for i in range(80)]
+    df = TR.prepare_rows(spark.createDataFrame(rows, "ticker string, time timestamp_ntz, x array<double>, y double, role string"))
+    w0 = net.init(3)
+    before, n = TR.squared_error(df, w0, "train", net)
+    w, _ = TR.fit(df, w0, epochs=8, lr=1e-2, batch=16, seed=1, model=net)
+    after, _ = TR.squared_error(df, w, "train", net)
+    assert n == 100 and after < before
