@@ -11,7 +11,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import universe as U
 from candlewick.operators.features import all_indicators, latest_per_ticker
 from candlewick.operators.recursive import add_recursive_indicators
-from candlewick.session import new_work_dir
+from candlewick.session import materialize, new_work_dir
 from candlewick.sources import tables
 
 # Defaults of the nightly refresh: the traded universe, the first date fetched and the as-of
@@ -43,7 +43,7 @@ def bar_rejects(spark: SparkSession, root: str, quarantine_dir: str | None = Non
         out = quarantine_dir or new_work_dir(spark, "bar-quarantine")
         (classified.filter(F.col("reason") != "kept")
                    .write.mode("overwrite").partitionBy("reason").parquet(out))
-        counts = B.reject_counts(classified).checkpoint(eager=True)
+        counts = materialize(B.reject_counts(classified), "bar-reject-counts")
     finally:
         classified.unpersist()
     return counts

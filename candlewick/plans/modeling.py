@@ -2,8 +2,9 @@
 
 All start from the universe feature table (:func:`candlewick.plans.refresh.feature_table`),
 which arrives hash-partitioned by ticker; per-ticker windows here reuse that partitioning.
-Inputs used by more than one action are cut from their lineage with ``checkpoint()`` (into
-the session's checkpoint folder) so the feature build runs once.
+Inputs used by more than one action are cut from their lineage by writing them to a fresh
+folder under the session's checkpoint root (:func:`candlewick.session.materialize`), so the
+feature build runs once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from candlewick.operators.bars import FINE_TUNE_MIN_ROWS
 from candlewick.operators.features import latest_per_ticker
 from candlewick.plans import refresh
 from candlewick.plans.daily import clean_bars
-from candlewick.session import checkpoint_root, new_work_dir
+from candlewick.session import materialize, new_work_dir
 from candlewick.sources import sinks, tables
 from candlewick.sources.schemas import HORIZONS, MODEL_FEATURES
 
@@ -32,8 +33,7 @@ def _features(spark: SparkSession, root: str, **params) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, root: str, **params) -> DataFrame:
-    checkpoint_root(spark)
-    return M.model_inputs(_features(spark, root, **params)).checkpoint()
+    return materialize(M.model_inputs(_features(spark, root, **params)), "model-inputs")
 
 
 def model_inputs(spark: SparkSession, root: str, store_dir: str | None = None, **params) -> DataFrame:
@@ -81,7 +81,7 @@ def _sample_keys(scaled: DataFrame) -> DataFrame:
 
 
 def _folds(samples: DataFrame, k: int = 5) -> DataFrame:
-    positioned = M.global_positions(samples.select("ticker", "time")).checkpoint()
+    positioned = materialize(M.global_positions(samples.select("ticker", "time")), "sample-positions")
     n = positioned.count()
     if n == 0:
         raise ValueError("no training samples")
@@ -169,11 +169,10 @@ def forecast_long(last: DataFrame, models: DataFrame) -> DataFrame:
 def forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
     """Wide forecast table: anchor time, ticker, close and (date, value) per horizon.
 
-    The last 30 rows per ticker are cut from the feature lineage once (a checkpoint of 30
-    rows a ticker); anchors and predictions both read them.
+    The last 30 rows per ticker are cut from the feature lineage once (30 rows a ticker,
+    written under the checkpoint root); anchors and predictions both read them.
     """
-    checkpoint_root(features.sparkSession)
-    last = latest_rows(features).checkpoint()
+    last = materialize(latest_rows(features), "latest-windows")
     anchors = last.filter(F.col("_r") == 1).select("ticker", "time", "close")
     long = forecast_long(last, models).select("ticker", "horizon", "pred", "pred_time")
     wide = long.groupBy("ticker").agg(*[

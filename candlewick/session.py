@@ -97,3 +97,25 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, base))
     spark.sparkContext.addPyFile(zpath)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Cut lineage by writing ``df`` as Parquet to a fresh folder under the checkpoint root
+    and reading it back.
+
+    Used instead of ``DataFrame.checkpoint()``: checkpointing re-derives the plan's
+    constraints, which explodes on wide plans with many aliased columns (the feature table),
+    while a written table is read back with a plain file scan. The folder is shared storage
+    on a cluster, so a lost executor never forces a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (never a path given by a caller)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
