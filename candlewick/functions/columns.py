@@ -39,11 +39,6 @@ def safe_range(lo, hi) -> Column:
     return F.when(rng == 0, F.lit(1.0)).otherwise(rng)
 
 
-def weekday(c) -> Column:
-    """Day of week with Monday = 0 ... Sunday = 6."""
-    return F.weekday(_col(c))
-
-
 def add_trading_days(ts, n) -> Column:
     """Add ``n >= 1`` weekdays to a timestamp, keeping the time of day; no holidays.
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.functions.columns import add_trading_days
 from candlewick.sources.schemas import HORIZONS, MODEL_FEATURES, TARGETS
 
 STEPS = 30
@@ -218,6 +217,3 @@ def registry_problem(models: DataFrame) -> DataFrame:
                 .when(bad_weights, "bad_weights").when(bad_scaler, "bad_scaler"))
     return models.select("model_id", "ticker", "horizon", problem.alias("problem"))
 
-
-def pred_times(anchor: Column, horizons=HORIZONS) -> dict:
-    return {h: add_trading_days(anchor, h) for h in horizons}

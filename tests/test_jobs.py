@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from candlewick.plans import daily, feed, modeling, refresh
 from candlewick.sources import sinks
