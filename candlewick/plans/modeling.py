@@ -1,6 +1,6 @@
 """Model jobs: inputs, scalers, samples, folds, registry checks, scoring and forecasts.
 
-All start from the universe feature table (:func:`candlewick.plans.refresh.feature_table`),
+All start from the universe feature table (:func:`candlewick.plans.refresh.build_feature_table`),
 which arrives hash-partitioned by ticker; per-ticker windows here reuse that partitioning.
 Inputs used by more than one action are cut from their lineage by writing them to a fresh
 folder under the session's checkpoint root (:func:`candlewick.session.materialize`), so the
@@ -29,7 +29,7 @@ LINEAR_SPEC = f"linear:steps={M.STEPS},features={M.N_FEATURES}"
 
 
 def _features(spark: SparkSession, root: str, **params) -> DataFrame:
-    return refresh.feature_table(spark, root, **params)
+    return refresh.build_feature_table(spark, root, **params)
 
 
 def _inputs(spark: SparkSession, root: str, **params) -> DataFrame:

@@ -28,6 +28,10 @@ from candlewick.sources.schemas import BARS, DASHBOARD_TABLE, FEATURE_TABLE
 log = logging.getLogger(__name__)
 
 
+class BatchRefreshError(RuntimeError):
+    """One or both table branches of the batch refresh failed (see the failures folder)."""
+
+
 def universe_clean_bars(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
                         start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Clean bars of the group's current members with ``start <= time <= as_of``.
@@ -40,21 +44,41 @@ def universe_clean_bars(spark: SparkSession, root: str, group: str = DEFAULT_GRO
     return B.clean_daily_bars(U.in_universe(bars, members))
 
 
-def feature_table(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
-                  start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The 46-column model feature table of the universe."""
+def build_feature_table(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
+                        start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The 46-column model feature table of the universe (computed, not stored)."""
     return build_features(universe_clean_bars(spark, root, group, start, as_of))
 
 
-def dashboard_table(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
-                    start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The 18-column serving table of the last year."""
+def build_dashboard_table(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
+                          start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The 18-column serving table of the last year (computed, not stored)."""
     return build_dashboard(universe_clean_bars(spark, root, group, start, as_of), as_of)
 
 
+def feature_table(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Build the feature table, overwrite it at ``out_dir`` partitioned by ticker (an empty
+    result keeps the old table) and return the stored table, read with its schema."""
+    path = out_dir or new_work_dir(spark, "feature-table")
+    sinks.write_feature_table(build_feature_table(spark, root, **params), path)
+    return tables.read_feature_table(spark, path) if _has_table(spark, path) else \
+        spark.createDataFrame([], FEATURE_TABLE)
+
+
+def dashboard_table(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Build the dashboard table, replace the serving table at ``out_dir`` (partitioned by
+    year-month, sorted by ticker and time; an empty result keeps the old table) and return
+    the stored rows."""
+    path = out_dir or new_work_dir(spark, "dashboard-table")
+    sinks.publish_dashboard(build_dashboard_table(spark, root, **params), path)
+    if not _has_table(spark, path):
+        return spark.createDataFrame([], DASHBOARD_TABLE)
+    return spark.read.schema(DASHBOARD_TABLE).parquet(path).select(*DASHBOARD_TABLE.fieldNames())
+
+
 def latest_dashboard_snapshot(spark: SparkSession, root: str, **params) -> DataFrame:
     """The dashboard's newest row per ticker, all 18 columns."""
-    return latest_per_ticker(dashboard_table(spark, root, **params))
+    return latest_per_ticker(build_dashboard_table(spark, root, **params))
 
 
 def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -64,9 +88,11 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
 
     Writes ``raw`` (clean bars, partitioned by ticker, every ticker kept), ``features``
     (partitioned by ticker) and ``dashboard`` (partitioned by ``ym``, sorted by ticker and
-    time) under ``out_dir``. An empty branch result leaves that table as it was; a failing
-    branch is logged and recorded in the ``failures`` folder without stopping the other.
-    Raises :class:`~candlewick.sources.sinks.EmptyInputError` when no clean bar exists.
+    time) under ``out_dir``. An empty branch result leaves that table as it was. A failing
+    branch is logged and recorded in the ``failures`` folder without stopping the other, and
+    the job then raises :class:`BatchRefreshError` naming every failed branch. Raises
+    :class:`~candlewick.sources.sinks.EmptyInputError`, writing nothing, when no clean bar
+    exists.
     """
     out = out_dir or new_work_dir(spark, "batch-refresh")
     raw_path, feat_path, dash_path = (os.path.join(out, n) for n in ("raw", "features", "dashboard"))
@@ -85,6 +111,7 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     if failures:
         spark.createDataFrame(failures, "branch string, error string").write.mode("overwrite").parquet(
             os.path.join(out, "failures"))
+        raise BatchRefreshError("batch refresh branches failed: " + "; ".join(f"{b}: {e}" for b, e in failures))
 
     def counts(path, schema, col):
         if not _has_table(spark, path):

@@ -44,4 +44,4 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     Passing the schema keeps ``ticker`` text even when partition directories look numeric.
     """
     ship_package(spark)
-    return spark.read.schema(FEATURE_TABLE).parquet(path)
+    return spark.read.schema(FEATURE_TABLE).parquet(path).select(*FEATURE_TABLE.fieldNames())

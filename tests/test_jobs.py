@@ -19,8 +19,8 @@ def sf(data_root):
 
 def test_batch_refresh_counts_and_layout(spark, sf, scratch):
     report = {r.ticker: r for r in refresh.batch_refresh(spark, sf, out_dir=scratch).collect()}
-    feats = {r.ticker: r["count"] for r in refresh.feature_table(spark, sf).groupBy("ticker").count().collect()}
-    dash = {r.ticker: r["count"] for r in refresh.dashboard_table(spark, sf).groupBy("ticker").count().collect()}
+    feats = {r.ticker: r["count"] for r in refresh.build_feature_table(spark, sf).groupBy("ticker").count().collect()}
+    dash = {r.ticker: r["count"] for r in refresh.build_dashboard_table(spark, sf).groupBy("ticker").count().collect()}
     raw = {r.ticker: r["count"] for r in refresh.universe_clean_bars(spark, sf).groupBy("ticker").count().collect()}
     assert set(report) == set(raw)
     for t, r in report.items():
@@ -90,3 +90,13 @@ def test_least_squares_fit_on_training_samples(spark, sf, scratch):
     assert np.allclose(f, np.hstack([x, np.ones((len(y), 1))]) @ ref, atol=1e-4 * spread)
     reg = spark.read.parquet(os.path.join(scratch, "pooled")).first()
     assert reg.ticker is None and reg.horizon == 1 and len(reg.weights) == 751 and reg.status == "ok"
+
+
+def test_feature_and_dashboard_jobs_store_their_tables(spark, sf, scratch):
+    feat_dir, dash_dir = os.path.join(scratch, "f"), os.path.join(scratch, "d")
+    stored = refresh.feature_table(spark, sf, out_dir=feat_dir)
+    assert stored.count() == refresh.build_feature_table(spark, sf).count()
+    assert any(n.startswith("ticker=") for n in os.listdir(feat_dir))
+    dash = refresh.dashboard_table(spark, sf, out_dir=dash_dir)
+    assert len(dash.columns) == 18 and dash.count() > 0
+    assert any(n.startswith("ym=") for n in os.listdir(dash_dir))
