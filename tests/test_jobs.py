@@ -100,3 +100,18 @@ def test_feature_and_dashboard_jobs_store_their_tables(spark, sf, scratch):
     dash = refresh.dashboard_table(spark, sf, out_dir=dash_dir)
     assert len(dash.columns) == 18 and dash.count() > 0
     assert any(n.startswith("ym=") for n in os.listdir(dash_dir))
+
+
+@pytest.mark.parametrize("name", ["calendar_features", "next_trading_days", "feed_lateness", "daily_bars_from_ticks",
+                                  "limit_hits_by_month", "dashboard_table"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf, name):
+    from tests.test_reference_sql import job
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, job(name)(spark, sf).collect()), key=str)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = sorted(map(tuple, job(name)(spark, sf).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
