@@ -76,6 +76,7 @@ def test_change_denominators(spark):
 
 
 def test_dirty_bars_are_dropped(spark):
+    # Deliberately corrupted bars, made up for this test.
     t = [dt.datetime(2020, 1, d) for d in range(1, 9)]
     rows = [(t[0], 1.0, 1.0, 1.0, None, 5, "D"), (t[1], 1.0, 1.0, 1.0, float("nan"), 5, "D"),
             (t[2], 1.0, 1.0, 1.0, float("inf"), 5, "D"), (t[3], 1.0, 1.0, 1.0, 0.0, 5, "D"),

@@ -33,6 +33,7 @@ def test_batch_refresh_counts_and_layout(spark, sf, scratch):
 
 
 def test_empty_results_keep_existing_tables(spark, scratch):
+    # A one-row table made up for this test.
     path = os.path.join(scratch, "features")
     one = spark.createDataFrame([(None, 1.0, 1.0, 1.0, 1.0, 1, "AAA")], BARS)
     assert sinks.write_feature_table(one, path)

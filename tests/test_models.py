@@ -101,6 +101,7 @@ def test_least_squares_laws(spark):
 
 
 def test_registry_problems(spark):
+    # Registry rows made up for this test, some deliberately broken.
     ok = [0.1] * 751
     rows = [
         (1, "AAA", 1, "s", ok, [0.0] * 25, [1.0] * 25, 0.0, 1.0, "ok", dt.datetime(2024, 1, 1)),
