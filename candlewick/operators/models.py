@@ -163,19 +163,30 @@ def assign_folds(positioned: DataFrame, n: int, k: int = 5) -> DataFrame:
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _block_dots(x: pd.Series, w: pd.Series, lo: pd.Series, hi: pd.Series) -> pd.Series:
-    """Per row: the 30 dot products ``w_r . scale(x)``; rows without a model give NULL."""
-    out = []
-    for xi, wi, li, hi_ in zip(x, w, lo, hi):
-        if xi is None or wi is None or len(wi) != N_WEIGHTS:
-            out.append(None)
-            continue
-        xv = np.asarray(xi, dtype="float64")
-        if li is not None and hi_ is not None:
-            lv = np.asarray(li, dtype="float64")
-            rng = np.asarray(hi_, dtype="float64") - lv
-            xv = (xv - lv) / np.where(rng == 0.0, 1.0, rng)
-        blocks = np.asarray(wi[:-1], dtype="float64").reshape(STEPS, N_FEATURES)
-        out.append(blocks @ xv)
+    """Per row: the 30 dot products ``w_r . scale(x)``; rows without a model give NULL.
+
+    Vectorised over the Arrow batch: rows with a model are stacked and multiplied with one
+    ``einsum`` (each row may carry its own model's weights and scaler bounds).
+    """
+    n = len(x)
+    has_scaler = lo.notna() & hi.notna()
+    ok = np.array([xi is not None and wi is not None and len(wi) == N_WEIGHTS
+                   for xi, wi in zip(x, w)], dtype=bool)
+    out = np.full(n, None, dtype=object)
+    if not ok.any():
+        return pd.Series(out, dtype=object)
+    idx = np.flatnonzero(ok)
+    xv = np.stack([np.asarray(x.iloc[i], dtype="float64") for i in idx])
+    wv = np.stack([np.asarray(w.iloc[i], dtype="float64")[:-1] for i in idx]).reshape(len(idx), STEPS, N_FEATURES)
+    scaled = has_scaler.to_numpy()[idx]
+    if scaled.any():
+        sidx = np.flatnonzero(scaled)
+        lv = np.stack([np.asarray(lo.iloc[idx[i]], dtype="float64") for i in sidx])
+        rng = np.stack([np.asarray(hi.iloc[idx[i]], dtype="float64") for i in sidx]) - lv
+        xv[sidx] = (xv[sidx] - lv) / np.where(rng == 0.0, 1.0, rng)
+    dots = np.einsum("nrf,nf->nr", wv, xv)
+    for j, i in enumerate(idx):
+        out[i] = dots[j]
     return pd.Series(out, dtype=object)
 
 
