@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.llm import exact_dedup, language, packing
+from candlewick.llm import exact_dedup, language, minhash, packing, surrogates
 from candlewick.session import new_work_dir
 
 STAGES = [
     ("language identification", language.determined_documents),
     ("exact deduplication", exact_dedup.unique_documents),
+    ("near-duplicate removal", minhash.distinct_documents),
+    ("surrogates for personal data", surrogates.private_documents),
     ("sequence packing", packing.packed_documents),
 ]
 
