@@ -157,42 +157,38 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_apart(groups: DataFrame, reps: DataFrame, percent: int, best: int | None) -> DataFrame:
-    """Likely pairs of different components inside each group (band, doc_id, component, n).
+    """Likely pairs of different components inside each group (band, doc_id, component, n, main).
 
     ``best`` keeps the likeliest partners of each member in each task; None keeps all. Groups
-    are split into blocks, and each task compares two of them.
+    are split into blocks. Members outside the group's ``main`` component go to every block and
+    are compared with the members that belong there, so linked members meet no one again.
     """
     least = lowest_estimate(percent)
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = groups.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
-        .select("band", "doc_id", "component", "block", F.least("block", "other").alias("i"),
-                F.greatest("block", "other").alias("j")) \
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    apart = F.col("component") != F.col("main")
+    dealt = groups.select("band", "doc_id", "component", own.alias("own"), apart.alias("apart"),
+                          F.explode(F.when(apart, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block")) \
         .join(reps.select("doc_id", "registers", "n_shingles"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, part = table["doc_id"].to_numpy(), table["component"].to_numpy()
-        size, block = table["n_shingles"].to_numpy(), table["block"].to_numpy()
+        ids, part, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        here = table["own"].to_numpy() == table["block"].to_numpy()
         registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        across = table["i"][0].as_py() != table["j"][0].as_py()
-        found_a, found_b = [], []
-        for x in range(len(ids)):
-            may = (part != part[x]) & (np.minimum(size, size[x]) * 100 >= np.maximum(size, size[x]) * percent)
-            if across:
-                may &= block != block[x]
-            at = np.flatnonzero(may)
+        found_a, found_b = [ids[:0]], [ids[:0]]
+        for x in np.flatnonzero(table["apart"].to_numpy()):
+            at = np.flatnonzero(here & (part != part[x])
+                                & (np.minimum(size, size[x]) * 100 >= np.maximum(size, size[x]) * percent))
             guess = similarity(registers[at], registers[x])
             pick = (guess >= least) | (np.minimum(size[at], size[x]) < SMALL_SET) & (guess > least / 2)
             at, guess = at[pick], guess[pick]
             if best is not None:
                 at = at[np.argsort(-guess, kind="stable")[:best]]
-            else:
-                at = at[ids[at] > ids[x]]
             found_a.append(np.minimum(ids[at], ids[x]))
             found_b.append(np.maximum(ids[at], ids[x]))
         return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
-    return dealt.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    return dealt.groupBy("band", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
@@ -231,8 +227,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
         part = F.coalesce("component", "doc_id")
         placed = wide.select("band", "doc_id", "n").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
             .withColumn("component", part)
-        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low < high").select("band")
+        split = placed.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band") \
+            .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")) \
+            .where("parts > 1").select("band", "main")
         pairs = pairs_apart(placed.join(split, "band"), reps, percent, best).join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         if pairs.isEmpty():
