@@ -37,7 +37,7 @@ def canonical_lines(text: Column) -> Column:
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
-    return F.filter(F.transform(F.split(out, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(out, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:

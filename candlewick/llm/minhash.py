@@ -25,7 +25,6 @@ BANDS, ROWS = 40, 6  # misses five in a million pairs at a similarity of 0.8
 REGISTERS = BANDS * ROWS
 SHINGLE, SIMILAR = 5, 80
 SURE = 4.0           # standard errors by which an estimate may fall short of the threshold
-SMALL_SET = 200      # smaller sets are too coarse for estimates and go straight to the check
 SLICE = 1_000_000
 BLOCK = 1024         # members of a group that one task compares with as many others
 PROBES = np.random.default_rng(11).integers(0, REGISTERS, (64, REGISTERS))
@@ -95,9 +94,13 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - chance) / (1 - chance)
 
 
-def lowest_estimate(percent: int) -> float:
-    t = percent / 100
-    return t - SURE * (t * (1 - t) / REGISTERS) ** 0.5
+def lowest_estimate(percent: int, size: np.ndarray) -> np.ndarray:
+    """The lowest estimate that sets of ``size`` shingles with the given similarity may show.
+
+    Borrowed registers carry no news, so small sets have larger errors.
+    """
+    t, own = percent / 100, 0.6 * np.clip(size, 1, REGISTERS)
+    return t - SURE * np.sqrt(t * (1 - t) / own)
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -124,7 +127,6 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 def likely_pairs(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sketches allow the similarity."""
-    least = lowest_estimate(percent)
     side = reps.select("doc_id", "registers", "n_shingles")
     both = pairs.join(side.toDF("a", "ra", "na"), "a").join(side.toDF("b", "rb", "nb"), "b") \
         .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
@@ -134,8 +136,8 @@ def likely_pairs(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
             if rows.num_rows:
                 a, b = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
                         for c in ("ra", "rb"))
-                small = np.minimum(rows.column("na").to_numpy(), rows.column("nb").to_numpy()) < SMALL_SET
-                yield rows.filter(pa.array(small | (similarity(a, b) >= least))).select(["a", "b"])
+                size = np.minimum(rows.column("na").to_numpy(), rows.column("nb").to_numpy())
+                yield rows.filter(pa.array(similarity(a, b) >= lowest_estimate(percent, size))).select(["a", "b"])
 
     return both.mapInArrow(run, "a long, b long")
 
@@ -163,7 +165,6 @@ def pairs_apart(groups: DataFrame, reps: DataFrame, percent: int, best: int | No
     are split into blocks. Members outside the group's ``main`` component go to every block and
     are compared with the members that belong there, so linked members meet no one again.
     """
-    least = lowest_estimate(percent)
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     apart = F.col("component") != F.col("main")
@@ -175,12 +176,16 @@ def pairs_apart(groups: DataFrame, reps: DataFrame, percent: int, best: int | No
         ids, part, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         here = table["own"].to_numpy() == table["block"].to_numpy()
         registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        bands = band_keys(registers)
+        this = int((bands[0] == table["band"][0].as_py()).argmax())
         found_a, found_b = [ids[:0]], [ids[:0]]
         for x in np.flatnonzero(table["apart"].to_numpy()):
             at = np.flatnonzero(here & (part != part[x])
                                 & (np.minimum(size, size[x]) * 100 >= np.maximum(size, size[x]) * percent))
+            if best is None:  # a pair is looked at in the first band it shares
+                at = at[(bands[at] == bands[x]).argmax(axis=1) == this]
             guess = similarity(registers[at], registers[x])
-            pick = (guess >= least) | (np.minimum(size[at], size[x]) < SMALL_SET) & (guess > least / 2)
+            pick = guess >= lowest_estimate(percent, np.minimum(size[at], size[x]))
             at, guess = at[pick], guess[pick]
             if best is not None:
                 at = at[np.argsort(-guess, kind="stable")[:best]]
