@@ -7,5 +7,4 @@ from candlewick.functions.columns import (
     is_finite,
     normalize_ticker,
     pct_of,
-    safe_range,
 )

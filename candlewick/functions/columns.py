@@ -33,12 +33,6 @@ def pct_of(numerator, denominator) -> Column:
     return F.try_divide(_col(numerator), _col(denominator)) * F.lit(100.0)
 
 
-def safe_range(lo, hi) -> Column:
-    """Scaler divisor ``hi - lo``, with 1 where the range is 0 (constants scale to 0)."""
-    rng = _col(hi) - _col(lo)
-    return F.when(rng == 0, F.lit(1.0)).otherwise(rng)
-
-
 def add_trading_days(ts, n) -> Column:
     """Add ``n >= 1`` weekdays to a timestamp, keeping the time of day; no holidays.
 

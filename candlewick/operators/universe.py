@@ -19,7 +19,7 @@ def current_members(members: DataFrame, group: str) -> DataFrame:
 
 def in_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """Rows of ``bars`` whose ticker is a member (semi join: rows are never repeated)."""
-    return bars.join(universe.select("ticker"), "ticker", "left_semi")
+    return bars.join(universe.select("ticker"), "ticker", "left_semi").select(*bars.columns)
 
 
 def membership_changes(members: DataFrame, group: str, from_day, to_day) -> DataFrame:

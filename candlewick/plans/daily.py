@@ -94,9 +94,8 @@ def stale_universe_tickers(spark: SparkSession, root: str, group: str = DEFAULT_
     than ``as_of - days``."""
     members = universe_members(spark, root, group)
     end = F.lit(as_of).cast("timestamp_ntz")
-    clean = clean_bars(spark, root).filter(F.col("time") <= end)
-    clean = U.in_universe(clean, members)
-    last = clean.groupBy("ticker").agg(F.max("time").alias("last_time"))
+    valid = tables.daily_bars(spark, root).filter(B.valid_bar() & (F.col("time") <= end))
+    last = U.in_universe(valid, members).groupBy("ticker").agg(F.max("time").alias("last_time"))
     j = members.join(last, "ticker", "left")
     return j.filter(F.col("last_time").isNull()
                     | (F.col("last_time") < end - F.make_dt_interval(F.lit(days))))
@@ -202,7 +201,7 @@ def top_volatile_tickers(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 def next_trading_days(spark: SparkSession, root: str, steps=(1, 3, 5)) -> DataFrame:
     """Each distinct clean bar date plus 1, 3 and 5 weekdays (no holidays)."""
-    times = clean_bars(spark, root).select("time").distinct()
+    times = tables.daily_bars(spark, root).filter(B.valid_bar()).select("time").distinct()
     n = F.explode(F.array(*[F.lit(s) for s in steps])).alias("n")
     df = times.select("time", n)
     return df.select("time", F.col("n").cast("int").alias("n"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from candlewick.operators.features import dashboard_table as build_dashboard
 from candlewick.operators.features import feature_table as build_features
 from candlewick.operators.features import latest_per_ticker
 from candlewick.plans.daily import DEFAULT_AS_OF, DEFAULT_GROUP, DEFAULT_START
-from candlewick.session import new_work_dir
+from candlewick.session import new_work_dir, path_exists
 from candlewick.sources import sinks, tables
 from candlewick.sources.schemas import BARS, DASHBOARD_TABLE, FEATURE_TABLE
 
@@ -61,7 +62,7 @@ def feature_table(spark: SparkSession, root: str, out_dir: str | None = None, **
     result keeps the old table) and return the stored table, read with its schema."""
     path = out_dir or new_work_dir(spark, "feature-table")
     sinks.write_feature_table(build_feature_table(spark, root, **params), path)
-    return tables.read_feature_table(spark, path) if _has_table(spark, path) else \
+    return tables.read_feature_table(spark, path) if path_exists(spark, path) else \
         spark.createDataFrame([], FEATURE_TABLE)
 
 
@@ -71,7 +72,7 @@ def dashboard_table(spark: SparkSession, root: str, out_dir: str | None = None,
     the stored rows."""
     path = out_dir or new_work_dir(spark, "dashboard-table")
     sinks.publish_dashboard(build_dashboard_table(spark, root, **params), path)
-    if not _has_table(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], DASHBOARD_TABLE)
     return spark.read.schema(DASHBOARD_TABLE).parquet(path).select(*DASHBOARD_TABLE.fieldNames())
 
@@ -99,22 +100,23 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     sinks.write_raw_bars(universe_clean_bars(spark, root, group, start, as_of), raw_path)
     raw = spark.read.schema(BARS).parquet(raw_path)
 
-    failures = []
+    failures, written = [], {"raw"}
     for name, build, write in (
             ("features", lambda: build_features(B.cluster_by_ticker(raw)), lambda df: sinks.write_feature_table(df, feat_path)),
             ("dashboard", lambda: build_dashboard(B.cluster_by_ticker(raw), as_of), lambda df: sinks.publish_dashboard(df, dash_path))):
         try:
-            write(build())
+            if write(build()):
+                written.add(name)
         except Exception as exc:  # one branch failing must not stop the other
             log.exception("batch refresh branch %s failed", name)
-            failures.append((name, repr(exc)[:2000]))
+            failures.append((name, repr(exc)))
     if failures:
-        spark.createDataFrame(failures, "branch string, error string").write.mode("overwrite").parquet(
-            os.path.join(out, "failures"))
+        spark.createDataFrame(failures, "branch string, error string").write.parquet(
+            os.path.join(out, "failures", f"run={uuid.uuid4().hex}"))
         raise BatchRefreshError("batch refresh branches failed: " + "; ".join(f"{b}: {e}" for b, e in failures))
 
     def counts(path, schema, col):
-        if not _has_table(spark, path):
+        if os.path.basename(path) not in written:  # what is there comes from an earlier run
             return spark.createDataFrame([], f"ticker string, {col} bigint")
         return spark.read.schema(schema).parquet(path).groupBy("ticker").agg(F.count(F.lit(1)).alias(col))
 
@@ -124,9 +126,3 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     return report.select("ticker", "raw_rows",
                          F.coalesce("feature_rows", F.lit(0)).cast("bigint").alias("feature_rows"),
                          F.coalesce("dashboard_rows", F.lit(0)).cast("bigint").alias("dashboard_rows"))
-
-
-def _has_table(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

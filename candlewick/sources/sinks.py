@@ -18,20 +18,21 @@ class EmptyInputError(RuntimeError):
 
 def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str],
                           sort_within: list[str] | None = None, keep_on_empty: bool = True,
-                          dynamic: bool = False) -> bool:
+                          dynamic: bool = False, spread: bool = False) -> bool:
     """Overwrite the Parquet table at ``path`` partitioned by ``partition_by``.
 
     Rows are clustered by the partition columns first, so each task writes few files per
     partition, then sorted within the task by ``sort_within`` (cheap min/max statistics for
     data skipping). Returns False, leaving the table untouched, when ``df`` is empty and
     ``keep_on_empty`` is set. With ``dynamic`` only the partitions present in ``df`` are
-    replaced.
+    replaced. With ``spread`` a large partition is written by several tasks, each a range of
+    ``sort_within``.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if keep_on_empty and df.isEmpty():
             return False
-        out = df.repartition(*partition_by)
+        out = df.repartitionByRange(*partition_by, *sort_within) if spread else df.repartition(*partition_by)
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("overwrite").partitionBy(*partition_by)
@@ -62,7 +63,7 @@ def publish_dashboard(dashboard: DataFrame, path: str) -> bool:
     """Replace the serving table, partitioned by ``ym`` (yyyyMM of time) and sorted by
     ticker and time within each file; empty input keeps the old table."""
     df = dashboard.withColumn("ym", F.date_format("time", "yyyyMM"))
-    return overwrite_partitioned(df, path, ["ym"], ["ticker", "time"])
+    return overwrite_partitioned(df, path, ["ym"], ["ticker", "time"], spread=True)
 
 
 def write_forecasts(forecasts: DataFrame, path: str) -> bool:

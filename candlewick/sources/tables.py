@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlewick.session import ship_package, table_path
 from candlewick.sources.schemas import FEATURE_TABLE, SCHEMAS
@@ -42,6 +43,9 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored feature table (partitioned by ticker) with its declared schema.
 
     Passing the schema keeps ``ticker`` text even when partition directories look numeric.
+    Columns that the files lack stay absent, so that readers can name them.
     """
     ship_package(spark)
-    return spark.read.schema(FEATURE_TABLE).parquet(path).select(*FEATURE_TABLE.fieldNames())
+    stored = set(spark.read.parquet(path).columns)
+    fields = [f for f in FEATURE_TABLE.fields if f.name in stored]
+    return spark.read.schema(StructType(fields)).parquet(path).select(*[f.name for f in fields])
