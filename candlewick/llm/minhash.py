@@ -7,6 +7,8 @@ registers of a band are candidates.
 Large groups are never compared pair by pair. Each member of a band's group is first compared
 with one member drawn for that band, which joins most near copies. Only members that are still
 apart are then compared with each other: first the likeliest partners, then all the rest.
+There a map of odd and even buckets bounds how far two sets differ, so that hardly any pair below
+the threshold reaches the full comparison and none above it is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ SHINGLE, SIMILAR = 5, 80
 SURE = 4.0           # standard errors by which an estimate may fall short of the threshold
 SLICE = 1_000_000
 BLOCK = 1024         # members of a group that one task compares with as many others
+MAP_BITS = 9, 16     # least and greatest size of a parity map, as powers of two
 PROBES = np.random.default_rng(11).integers(0, REGISTERS, (64, REGISTERS))
 
 
@@ -94,6 +97,43 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - chance) / (1 - chance)
 
 
+def parity_map(hashes: np.ndarray) -> bytes:
+    """One bit for each bucket of hashes: whether an odd number fell there.
+
+    A shingle that only one of two sets holds changes one bit at most, so their maps never
+    differ in more bits than the sets do in shingles.
+    """
+    least, most = MAP_BITS
+    bits = 1 << min(most, max(least, (4 * len(hashes)).bit_length()))
+    counts = np.bincount((hashes & U64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+class ParityMaps:
+    """Parity maps of several sets; a larger map folds to the size of a smaller one."""
+
+    def __init__(self, maps: list[bytes]):
+        self.size = np.array([len(m) // 8 for m in maps], np.int64)
+        self.place = np.zeros(len(maps), np.int64)
+        self.stacks = {}
+        for size in np.unique(self.size):
+            same = np.flatnonzero(self.size == size)
+            self.place[same] = np.arange(len(same))
+            self.stacks[size] = np.frombuffer(b"".join(maps[i] for i in same), U64).reshape(len(same), size)
+
+    def differences(self, x: int, others: np.ndarray) -> np.ndarray:
+        """The least number of shingles in which set ``x`` differs from each of ``others``."""
+        found = np.zeros(len(others), np.int64)
+        mine = self.stacks[self.size[x]][self.place[x]]
+        for size in np.unique(self.size[others]):
+            at = np.flatnonzero(self.size[others] == size)
+            common = min(size, len(mine))
+            theirs = self.stacks[size][self.place[others[at]]].reshape(len(at), -1, common)
+            unlike = np.bitwise_xor.reduce(theirs, axis=1) ^ np.bitwise_xor.reduce(mine.reshape(-1, common), axis=0)
+            found[at] = np.bitwise_count(unlike).sum(axis=1)
+        return found
+
+
 def lowest_estimate(percent: int, size: np.ndarray) -> np.ndarray:
     """The lowest estimate that sets of ``size`` shingles with the given similarity may show.
 
@@ -158,42 +198,50 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def pairs_apart(groups: DataFrame, reps: DataFrame, percent: int, best: int | None) -> DataFrame:
-    """Likely pairs of different components inside each group (band, doc_id, component, n, main).
+def pairs_apart(groups: DataFrame, members: DataFrame, percent: int, best: int | None) -> DataFrame:
+    """Likely pairs of different components inside each group.
 
-    ``best`` keeps the likeliest partners of each member in each task; None keeps all. Groups
-    are split into blocks. Members outside the group's ``main`` component go to every block and
-    are compared with the members that belong there, so linked members meet no one again.
+    ``groups`` has band, doc_id, component, n (members of the band's group), main (its largest
+    component) and strangers (members outside that). ``members`` has doc_id, registers,
+    n_shingles and parity. Strangers are compared with all members, so linked ones meet no one
+    again. Both sides are split into blocks, and a task holds one block of each. A pair is looked
+    at in the first band it shares. ``best`` keeps the closest partners of each stranger in each
+    task; None keeps all.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks, shifts = (F.greatest(F.ceil(F.col(c) / BLOCK), F.lit(1)).cast("int") for c in ("n", "strangers"))
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    shift = F.pmod(F.xxhash64("doc_id", F.lit(1)), shifts).cast("int")
     apart = F.col("component") != F.col("main")
-    dealt = groups.select("band", "doc_id", "component", own.alias("own"), apart.alias("apart"),
-                          F.explode(F.when(apart, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block")) \
-        .join(reps.select("doc_id", "registers", "n_shingles"), "doc_id")
+    stays = F.transform(F.sequence(F.lit(0), shifts - 1), lambda i: F.struct(own.alias("block"), i.alias("visit")))
+    visits = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(i.alias("block"), shift.alias("visit")))
+    dealt = groups.select("band", "doc_id", "component", own.alias("own"), F.when(apart, shift).alias("shift"),
+                          F.explode(F.when(apart, F.array_union(stays, visits)).otherwise(stays)).alias("cell")) \
+        .select("band", "doc_id", "component", "own", "shift", "cell.*").join(members, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, part, size = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         here = table["own"].to_numpy() == table["block"].to_numpy()
+        visitors = np.flatnonzero(table["shift"].to_numpy() == table["visit"].to_numpy())
         registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        maps = ParityMaps(table["parity"].to_pylist())
         bands = band_keys(registers)
         this = int((bands[0] == table["band"][0].as_py()).argmax())
         found_a, found_b = [ids[:0]], [ids[:0]]
-        for x in np.flatnonzero(table["apart"].to_numpy()):
+        for x in visitors:
             at = np.flatnonzero(here & (part != part[x])
                                 & (np.minimum(size, size[x]) * 100 >= np.maximum(size, size[x]) * percent))
-            if best is None:  # a pair is looked at in the first band it shares
-                at = at[(bands[at] == bands[x]).argmax(axis=1) == this]
-            guess = similarity(registers[at], registers[x])
-            pick = guess >= lowest_estimate(percent, np.minimum(size[at], size[x]))
-            at, guess = at[pick], guess[pick]
+            at = at[(bands[at] == bands[x]).argmax(axis=1) == this]
+            at = at[similarity(registers[at], registers[x]) >= lowest_estimate(percent, np.minimum(size[at], size[x]))]
+            unlike = maps.differences(x, at)
+            close = unlike * (100 + percent) <= (size[at] + size[x]) * (100 - percent)
+            at, unlike = at[close], unlike[close]
             if best is not None:
-                at = at[np.argsort(-guess, kind="stable")[:best]]
+                at = at[np.argsort(unlike, kind="stable")[:best]]
             found_a.append(np.minimum(ids[at], ids[x]))
             found_b.append(np.maximum(ids[at], ids[x]))
         return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
-    return dealt.groupBy("band", "block").applyInArrow(compare, "a long, b long").distinct()
+    return dealt.groupBy("band", "block", "visit").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR) -> DataFrame:
@@ -220,12 +268,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
 
     def full_sets(batches):
         for part in text_slices(batches, "text", SLICE):
+            made = shingle_sets(part.column("text").to_pylist(), size)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text").to_pylist(), size)],
-                                                 pa.binary())], ["doc_id", "shingles"])
+                [part.column("doc_id"), pa.array([s.tobytes() for s in made], pa.binary()),
+                 pa.array([parity_map(s) for s in made], pa.binary())], ["doc_id", "shingles", "parity"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
-    sets = materialize(texts.mapInArrow(full_sets, "doc_id long, shingles binary"), "sets")
+    made_sets = materialize(texts.mapInArrow(full_sets, "doc_id long, shingles binary, parity binary"), "sets")
+    sets = made_sets.select("doc_id", "shingles")
+    members = reps.select("doc_id", "registers", "n_shingles").join(made_sets.select("doc_id", "parity"), "doc_id")
     links = materialize(confirmed(tested, sets, percent), "links")
     found = materialize(components(links), "components")
     for best in (4, None):
@@ -233,12 +284,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
         placed = wide.select("band", "doc_id", "n").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
             .withColumn("component", part)
         split = placed.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band") \
-            .agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")) \
-            .where("parts > 1").select("band", "main")
-        pairs = pairs_apart(placed.join(split, "band"), reps, percent, best).join(tested, ["a", "b"], "left_anti")
+            .agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                 (F.sum("size") - F.max("size")).alias("strangers")).where("strangers > 0")
+        pairs = pairs_apart(placed.join(split, "band"), members, percent, best).join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        if pairs.isEmpty():
-            break
+        if pairs.isEmpty():  # closest partners are all linked or tested: the rest may still hold links
+            continue
         tested = tested.union(pairs)
         more = materialize(confirmed(pairs, sets, percent), "links")
         if not more.isEmpty():

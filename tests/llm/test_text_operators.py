@@ -94,6 +94,42 @@ def test_exact_copies_survive_colliding_digests(docs, texts, digest):
         assert r.text_sha256 == hashlib.sha256(plain[r.doc_id].encode()).hexdigest()
 
 
+def test_parity_maps_never_overstate_differences():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**63, 30_000).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[:n], rng.integers(0, 2**63, n // 9 + 1).astype(np.uint64)]))
+            for n in (1, 40, 300, 310, 500, 30_000)]
+    maps = minhash.ParityMaps([minhash.parity_map(s) for s in sets])
+    for x in range(len(sets)):
+        bounds = maps.differences(x, np.arange(len(sets)))
+        true = [len(np.setxor1d(sets[x], other)) for other in sets]
+        assert bounds[x] == 0 and (bounds <= true).all()
+    assert maps.differences(2, np.array([3]))[0] >= 0.9 * len(np.setxor1d(sets[2], sets[3]))
+
+
+def test_strangers_in_a_large_group_keep_their_links(spark, monkeypatch):
+    """Made-up near copies, dealt in blocks much smaller than their group."""
+    monkeypatch.setattr(minhash, "BLOCK", 7)
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(60):
+        copy = list(words)
+        for at in rng.choice(120, 4 + i % 9, replace=False):
+            copy[at] = f"x{i}_{at}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    lowest = list(range(60))
+    for _ in range(60):
+        for a in range(60):
+            for b in range(60):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs, size=2).collect()}
+    assert got == dict(enumerate(lowest))
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(9)
     base = [f"{rng.choice(WORDS)}{rng.randint(0, 400)}" for _ in range(80)]
