@@ -9,7 +9,6 @@ feature build runs once.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,9 +20,9 @@ from candlewick.operators.bars import FINE_TUNE_MIN_ROWS
 from candlewick.operators.features import latest_per_ticker
 from candlewick.plans import refresh
 from candlewick.plans.daily import clean_bars
-from candlewick.session import materialize, new_work_dir
+from candlewick.session import materialize, new_work_dir, table_path
 from candlewick.sources import sinks, tables
-from candlewick.sources.schemas import HORIZONS, MODEL_FEATURES
+from candlewick.sources.schemas import FORECAST_MODELS, HORIZONS, MODEL_FEATURES
 
 LINEAR_SPEC = f"linear:steps={M.STEPS},features={M.N_FEATURES}"
 
@@ -184,14 +183,30 @@ def forecasts(features: DataFrame, models: DataFrame) -> DataFrame:
                       *[c for h in HORIZONS for c in (f"pred_time_t{h}", f"pred_target_close_t{h}")])
 
 
-def forecast_table(spark: SparkSession, root: str, out_dir: str | None = None, **params) -> DataFrame:
+def register_models(models: DataFrame, registry_dir: str | None = None) -> DataFrame:
+    """Add ``models`` to the registry table in ``registry_dir`` (default: a fresh folder).
+
+    Each row gets a ``model_id``. Returns the rows, with any columns beyond the registry's.
+    """
+    spark, names = models.sparkSession, FORECAST_MODELS.fieldNames()
+    more = [c for c in models.columns if c not in names]
+    rows = models.withColumn("model_id", F.xxhash64("ticker", "horizon", "spec", "trained_at")).select(*names, *more)
+    rows = materialize(rows, "models")
+    path = table_path(registry_dir or new_work_dir(spark, "model-registry"), "forecast_models")
+    rows.select(*names).write.mode("append").parquet(path)
+    return rows
+
+
+def forecast_table(spark: SparkSession, root: str, out_dir: str | None = None, registry_dir: str | None = None,
+                   **params) -> DataFrame:
     """Forecast each ticker's close 1, 3 and 5 trading days after its latest feature row.
 
-    Models come from the registry (missing or failed ones skipped). The table is replaced
+    Models come from the registry in ``registry_dir`` (default: that of ``root``); missing or
+    failed ones are skipped. The table is replaced
     at ``out_dir`` (nothing is written when no ticker qualifies) and read back.
     """
     features = _features(spark, root, **params)
-    models = _pick_models(tables.forecast_models(spark, root))
+    models = _pick_models(tables.forecast_models(spark, registry_dir or root))
     result = forecasts(features, models)
     path = out_dir or new_work_dir(spark, "forecasts")
     if not sinks.write_forecasts(result, path):
@@ -301,13 +316,9 @@ def fit_linear_pooled_model(spark: SparkSession, root: str, registry_dir: str |
     if samples.isEmpty():
         raise ValueError("no training samples")
     weights = fit_least_squares(samples)
-    path = registry_dir or new_work_dir(spark, "model-registry")
-    row = [(None, 1, LINEAR_SPEC, [float(v) for v in weights], [float(v) for v in lo], [float(v) for v in hi],
+    row = [(None, None, 1, LINEAR_SPEC, [float(v) for v in weights], [float(v) for v in lo], [float(v) for v in hi],
             float(ylo), float(yhi), "ok", datetime.now())]
-    spark.createDataFrame(row, "ticker string, horizon int, spec string, weights array<double>, "
-                               "x_min array<double>, x_max array<double>, y_min double, y_max double, "
-                               "status string, trained_at timestamp_ntz").write.mode("append").parquet(
-        os.path.join(path, "pooled"))
+    register_models(spark.createDataFrame(row, FORECAST_MODELS), registry_dir)
     return _pooled_predictions(scaled, list(weights)).select("ticker", "time", "y", "fitted")
 
 

@@ -89,8 +89,8 @@ def test_least_squares_fit_on_training_samples(spark, sf, scratch):
     assert np.max(np.abs(x.T @ resid)) / len(y) < 1e-5 * spread
     ref, *_ = np.linalg.lstsq(np.hstack([x, np.ones((len(y), 1))]), y, rcond=None)
     assert np.allclose(f, np.hstack([x, np.ones((len(y), 1))]) @ ref, atol=1e-4 * spread)
-    reg = spark.read.parquet(os.path.join(scratch, "pooled")).first()
-    assert reg.ticker is None and reg.horizon == 1 and len(reg.weights) == 751 and reg.status == "ok"
+    reg = spark.read.parquet(os.path.join(scratch, "forecast_models.parquet")).first()
+    assert reg.ticker is None and reg.horizon == 1 and len(reg.weights) == 751 and reg.status == "ok" and reg.model_id is not None
 
 
 def test_feature_and_dashboard_jobs_store_their_tables(spark, sf, scratch):
