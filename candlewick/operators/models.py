@@ -212,19 +212,22 @@ def window_prediction(dots: str, intercept: Column, keys=("ticker",), offset: in
 
 
 def usable_models(models: DataFrame) -> DataFrame:
-    """Registry rows with status ``ok`` and a ticker (pooled rows are never attached)."""
-    return models.filter((F.col("status") == "ok") & F.col("ticker").isNotNull())
+    """Registry rows fit for scoring, with a ticker (pooled rows are never attached)."""
+    return models.filter(model_problem().isNull() & F.col("ticker").isNotNull())
 
 
-def registry_problem(models: DataFrame) -> DataFrame:
-    """First problem of each registry row, NULL when it is usable for scoring."""
+def model_problem() -> Column:
+    """First problem of a registry row, NULL when it is usable for scoring."""
     finite = lambda a: F.forall(a, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
     bad_weights = (F.col("weights").isNull() | (F.size("weights") != N_WEIGHTS) | ~finite(F.col("weights")))
     bad_scaler = (F.col("x_min").isNull() | F.col("x_max").isNull()
                   | (F.size("x_min") != N_FEATURES) | (F.size("x_max") != N_FEATURES)
                   | ~F.forall("x_min", lambda v: v.isNotNull()) | ~F.forall("x_max", lambda v: v.isNotNull())
                   | F.col("y_min").isNull() | F.col("y_max").isNull())
-    problem = (F.when(F.col("status").isNull() | (F.col("status") != "ok"), "failed")
-                .when(bad_weights, "bad_weights").when(bad_scaler, "bad_scaler"))
-    return models.select("model_id", "ticker", "horizon", problem.alias("problem"))
+    return (F.when(F.col("status").isNull() | (F.col("status") != "ok"), "failed")
+             .when(bad_weights, "bad_weights").when(bad_scaler, "bad_scaler"))
+
 
+def registry_problem(models: DataFrame) -> DataFrame:
+    """First problem of each registry row, NULL when it is usable for scoring."""
+    return models.select("model_id", "ticker", "horizon", model_problem().alias("problem"))

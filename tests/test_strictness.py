@@ -10,7 +10,7 @@ from candlewick.functions.json import parse
 from candlewick.operators.universe import in_universe
 from candlewick.plans import modeling, refresh, training
 from candlewick.sources import tables
-from candlewick.sources.schemas import BARS
+from candlewick.sources.schemas import BARS, FORECAST_MODELS
 from tests.util import bars_df
 
 
@@ -47,6 +47,13 @@ def test_refresh_counts_only_what_it_wrote(spark, scratch):
     assert again.raw_rows < 50 and again.feature_rows == 0
 
 
+def test_models_without_scaler_bounds_are_not_scored(spark):
+    good = (1, "AAA", 1, "linear", [0.1] * 751, [0.0] * 25, [1.0] * 25, 0.0, 1.0, "ok", None)
+    unscaled = (2, "BBB", 1, "linear", [0.1] * 751, None, None, None, None, "ok", None)
+    models = spark.createDataFrame([good, unscaled], FORECAST_MODELS)
+    assert [r.model_id for r in modeling.M.usable_models(models).collect()] == [1]
+
+
 def test_fine_tuning_needs_a_fitting_pooled_model(spark, data_root):
     with pytest.raises(ValueError, match="weights"):
         training.fine_tune_models(spark, data_root + "/sf0.001", model="lstm", epochs=1)
