@@ -15,7 +15,7 @@ from candlewick.functions.columns import finite_or_null
 from candlewick.operators import indicators as ind
 from candlewick.operators.bars import INDICATOR_MIN_BARS, trailing_days, with_min_history
 from candlewick.operators.recursive import add_recursive_indicators
-from candlewick.sources.schemas import DASHBOARD_TABLE_COLUMNS, FEATURE_TABLE_COLUMNS
+from candlewick.sources.schemas import DASHBOARD_TABLE_COLUMNS, FEATURE_TABLE_COLUMNS, TARGETS
 
 
 def all_indicators(clean: DataFrame) -> DataFrame:
@@ -37,22 +37,29 @@ def all_indicators(clean: DataFrame) -> DataFrame:
     return ind.add_distances(df)
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Treat NaN and infinities as missing, then drop rows with any missing column."""
+def drop_incomplete(df: DataFrame, optional=()) -> DataFrame:
+    """Treat NaN and infinities as missing, then drop rows with any missing column but ``optional`` ones."""
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    return df.withColumns({c: finite_or_null(c) for c in doubles}).na.drop("any")
+    return df.withColumns({c: finite_or_null(c) for c in doubles}).na.drop("any", subset=[c for c in df.columns if c not in optional])
 
 
-def feature_table(clean: DataFrame, min_bars: int = INDICATOR_MIN_BARS) -> DataFrame:
+def feature_table(clean: DataFrame, min_bars: int = INDICATOR_MIN_BARS, keep_unlabelled: bool = False) -> DataFrame:
     """46-column model feature table: bars, 36 indicators and 3 future closes.
 
     Tickers need more than ``min_bars`` clean bars. Warm-up rows (the first 49), the last 5
     rows (no label) and rows with a missing open, high or low are removed after every window
-    is computed, so they still feed their neighbours.
+    is computed, so they still feed their neighbours. ``keep_unlabelled`` keeps rows that lack
+    only future closes, so that a forecast can start from the latest bar.
     """
     df = with_min_history(clean, min_bars)
     df = all_indicators(df).select(*FEATURE_TABLE_COLUMNS)
-    return drop_incomplete(df)
+    return drop_incomplete(df, TARGETS if keep_unlabelled else ())
+
+
+def dashboard_rows(bars: DataFrame) -> DataFrame:
+    """``bars`` with the dashboard's indicators, computed from each ticker's first row here."""
+    df = ind.add_bollinger(ind.add_moving_averages(bars))
+    return drop_incomplete(add_recursive_indicators(df).select(*DASHBOARD_TABLE_COLUMNS))
 
 
 def dashboard_table(clean: DataFrame, as_of, compute_days: int = 730, keep_days: int = 365,
@@ -65,11 +72,7 @@ def dashboard_table(clean: DataFrame, as_of, compute_days: int = 730, keep_days:
     so the two cuts stay where they are.
     """
     df = with_min_history(clean, min_bars)
-    df = trailing_days(df, as_of, compute_days)
-    df = ind.add_moving_averages(df)
-    df = ind.add_bollinger(df)
-    df = add_recursive_indicators(df)
-    df = drop_incomplete(df.select(*DASHBOARD_TABLE_COLUMNS))
+    df = dashboard_rows(trailing_days(df, as_of, compute_days))
     start = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(keep_days))
     return df.filter(F.col("time") >= start)
 

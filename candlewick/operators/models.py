@@ -118,10 +118,11 @@ def series_window(*keys: str):
     return Window.partitionBy(*(keys or ("ticker",))).orderBy("time")
 
 
-def sequences(rows: DataFrame, steps: int = STEPS, keys=("ticker",)) -> DataFrame:
-    """Samples ``x`` = the ``x`` arrays of the previous ``steps`` rows (oldest first) and
-    ``y`` = this row's ``y``; rows without ``steps`` predecessors give no sample."""
-    w = series_window(*keys).rowsBetween(-steps, -1)
+def sequences(rows: DataFrame, steps: int = STEPS, keys=("ticker",), gap: int = 1) -> DataFrame:
+    """Samples ``x`` = the ``x`` arrays of ``steps`` rows (oldest first) and ``y`` = this row's
+    ``y``. The last of these rows lies ``gap`` rows before this one; 0 includes this row. Rows
+    without enough predecessors give no sample."""
+    w = series_window(*keys).rowsBetween(1 - steps - gap, -gap)
     df = rows.withColumn("_seq", F.collect_list("x").over(w))
     return df.filter(F.size("_seq") == steps).withColumn("x", F.col("_seq")).drop("_seq")
 
@@ -197,6 +198,17 @@ def block_dots(x: Column, weights: Column, x_min: Column | None = None, x_max: C
     return _block_dots(x, weights, x_min if x_min is not None else none, x_max if x_max is not None else none)
 
 
+def pooled_block_dots(x: Column, weights) -> Column:
+    """:func:`block_dots` of already scaled rows with one model, which travels once per task."""
+    blocks = np.asarray(weights[:-1], dtype="float64").reshape(STEPS, N_FEATURES).T
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def dots(rows: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(rows.to_list()) @ blocks) if len(rows) else [], dtype=object)
+
+    return dots(x)
+
+
 def window_prediction(dots: str, intercept: Column, keys=("ticker",), offset: int = 0,
                       steps: int = STEPS) -> Column:
     """Linear prediction over the last ``steps`` rows ending ``offset`` rows before this one:

@@ -31,3 +31,16 @@ def membership_changes(members: DataFrame, group: str, from_day, to_day) -> Data
     left = m.select("ticker", F.lit("left").alias("change"), F.col("removed_on").alias("day"))
     both = joined.unionByName(left)
     return both.filter(F.col("day").isNotNull() & (F.col("day") >= lo) & (F.col("day") <= hi)).distinct()
+
+
+def with_groups_of_the_day(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """``bars`` once for each group that the ticker belonged to on the bar's day (``index_code``).
+
+    A ticker's few spells travel as one array, so repeated rows and overlapping spells never
+    multiply bars.
+    """
+    spells = members.groupBy("ticker").agg(F.collect_set(F.struct("index_code", "added_on", "removed_on")).alias("_spells"))
+    day = F.to_date("time")
+    held = F.filter("_spells", lambda s: (s["added_on"] <= day) & (s["removed_on"].isNull() | (s["removed_on"] > day)))
+    codes = F.array_distinct(F.transform(held, lambda s: s["index_code"]))
+    return bars.join(spells, "ticker").select(*bars.columns, F.explode(codes).alias("index_code"))

@@ -211,3 +211,18 @@ def next_trading_days(spark: SparkSession, root: str, steps=(1, 3, 5)) -> DataFr
 def all_daily_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Every indicator over every ticker's clean series (no warm-up trimming)."""
     return all_indicators(clean_bars(spark, root))
+
+
+def index_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Risers, fallers, limit closes, mean change and volume of each index group and day.
+
+    Groups hold their members of that day, so former members count while they belonged.
+    Changes and limits come from a ticker's whole history, also from days outside the group.
+    """
+    df = ind.add_returns(ind.add_price_limits(clean_bars(spark, root)))
+    df = df.select("ticker", "time", "volume", "price_change_pct", "ceiling_floor")
+    change, limit = F.col("price_change_pct"), F.col("ceiling_floor")
+    return U.with_groups_of_the_day(df, tables.index_members(spark, root)).groupBy("index_code", "time").agg(
+        F.count("*").alias("bars"), F.count_if(change > 0).alias("risers"), F.count_if(change < 0).alias("fallers"),
+        F.count_if(limit == 1).alias("ceiling_days"), F.count_if(limit == -1).alias("floor_days"),
+        F.avg(change).alias("mean_change_pct"), F.sum("volume").alias("volume"))

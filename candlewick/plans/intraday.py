@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators import bars as B
 from candlewick.operators import intraday as I
 from candlewick.operators import requests as R
+from candlewick.operators import universe as U
+from candlewick.operators.features import dashboard_rows
+from candlewick.plans.daily import DEFAULT_GROUP
 from candlewick.session import new_work_dir
 from candlewick.sources import tables
 from candlewick.sources.sinks import publish_messages, read_messages
@@ -54,15 +60,38 @@ def requested_day_bars(spark: SparkSession, root: str) -> DataFrame:
     return j.select("request_id", "time", "open", "high", "low", "close", "volume", "ticker")
 
 
-def intraday_refresh(spark: SparkSession, root: str, topic_dir: str | None = None) -> DataFrame:
+def intraday_dashboard(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
+                       as_of: str = DEFAULT_AS_OF, days: int = 730) -> DataFrame:
+    """The dashboard during trading hours: each current member's bar of the day so far.
+
+    Minutes up to ``as_of`` make the day's bar. Its indicators are computed over the clean
+    daily bars of the ``days`` before and that bar. Members without a bar today, or with too
+    short a history for an indicator, are left out.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    day = F.to_date(now).cast("timestamp_ntz")
+    members = U.current_members(tables.index_members(spark, root), group)
+    landed = tables.daily_bars(spark, root).filter(
+        (F.col("time") >= day - F.make_dt_interval(F.lit(days))) & (F.col("time") < day))
+    minutes = I.on_day(tables.intraday_bars(spark, root), as_of).filter(F.col("time") <= now)
+    today = I.daily_from_minutes(I.one_bar_per_minute(U.in_universe(minutes, members)))
+    series = B.clean_daily_bars(U.in_universe(landed, members).unionByName(today))
+    return dashboard_rows(series).filter(F.col("time") == day)
+
+
+def intraday_refresh(spark: SparkSession, root: str, topic_dir: str | None = None,
+                     rejects_dir: str | None = None) -> DataFrame:
     """Answer every valid refresh request with one message of its ticker's bars so far.
 
-    Invalid requests are rejected with a status (see :func:`valid_refresh_requests`). The
-    messages are published unkeyed to ``topic_dir`` (a folder standing for the quote topic;
-    a fresh folder under the checkpoint root by default) and read back from there.
+    Rejected requests are added with their status to ``rejects_dir``. The messages are
+    published unkeyed to a folder of this run in ``topic_dir`` (a folder standing for the quote
+    topic) and read back from there. Both default to fresh folders under the checkpoint root.
     """
-    req = R.accepted(valid_refresh_requests(spark, root)).select("request_id", "requested_at", "ticker")
+    checked = valid_refresh_requests(spark, root)
+    checked.filter(F.col("status") == "rejected").write.mode("append").parquet(
+        rejects_dir or new_work_dir(spark, "rejected-requests"))
+    req = R.accepted(checked).select("request_id", "requested_at", "ticker")
     messages = R.request_messages(req, minute_bars(spark, root))
-    out = topic_dir or new_work_dir(spark, "quote-topic")
+    out = f"{topic_dir or new_work_dir(spark, 'quote-topic')}/run={uuid.uuid4().hex}"
     publish_messages(messages, out, keep=["request_id", "ticker"])
     return read_messages(spark, out).select("request_id", "ticker", F.col("value").alias("payload"))

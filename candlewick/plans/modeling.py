@@ -27,8 +27,9 @@ from candlewick.sources.schemas import FORECAST_MODELS, HORIZONS, MODEL_FEATURES
 LINEAR_SPEC = f"linear:steps={M.STEPS},features={M.N_FEATURES}"
 
 
-def _features(spark: SparkSession, root: str, **params) -> DataFrame:
-    return refresh.build_feature_table(spark, root, **params)
+def _features(spark: SparkSession, root: str, features: DataFrame | None = None, **params) -> DataFrame:
+    """The feature table of ``root``, or ``features`` where a caller has built it already."""
+    return features if features is not None else refresh.build_feature_table(spark, root, **params)
 
 
 def _inputs(spark: SparkSession, root: str, **params) -> DataFrame:
@@ -64,10 +65,10 @@ def scaled_features(spark: SparkSession, root: str, **params) -> DataFrame:
     return _scaled(spark, root, **params)[0]
 
 
-def training_sequences(spark: SparkSession, root: str, **params) -> DataFrame:
-    """Pooled training samples (30 scaled rows of one ticker, next row's target)."""
+def training_sequences(spark: SparkSession, root: str, gap: int = 1, **params) -> DataFrame:
+    """Pooled training samples: 30 scaled rows of one ticker and the target of the row ``gap`` later."""
     scaled, _ = _scaled(spark, root, **params)
-    samples = M.sequences(scaled).select("ticker", "time", "x", "y")
+    samples = M.sequences(scaled, gap=gap).select("ticker", "time", "x", "y")
     if samples.isEmpty():
         raise ValueError("no training samples: no ticker has more than 30 feature rows")
     return samples
@@ -258,8 +259,7 @@ def _pooled_model(spark: SparkSession, root: str, horizon: int = 1):
 def _pooled_predictions(scaled: DataFrame, weights: list[float]) -> DataFrame:
     """Scaled-unit prediction of every sample (row with 30 rows before it) from pooled
     weights applied to the already scaled rows before it."""
-    w = M._lit_array(weights)
-    df = scaled.withColumn("_dots", M.block_dots(F.col("x"), w))
+    df = scaled.withColumn("_dots", M.pooled_block_dots(F.col("x"), weights))
     df = df.withColumn("_i", F.row_number().over(M.series_window()) - 1)
     df = df.withColumn("fitted", M.window_prediction("_dots", F.lit(float(weights[-1])), offset=1))
     return df.filter(F.col("_i") >= M.STEPS).drop("_dots", "_i")

@@ -46,9 +46,10 @@ def universe_clean_bars(spark: SparkSession, root: str, group: str = DEFAULT_GRO
 
 
 def build_feature_table(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,
-                        start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                        start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF,
+                        keep_unlabelled: bool = False) -> DataFrame:
     """The 46-column model feature table of the universe (computed, not stored)."""
-    return build_features(universe_clean_bars(spark, root, group, start, as_of))
+    return build_features(universe_clean_bars(spark, root, group, start, as_of), keep_unlabelled=keep_unlabelled)
 
 
 def build_dashboard_table(spark: SparkSession, root: str, group: str = DEFAULT_GROUP,

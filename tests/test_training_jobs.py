@@ -40,6 +40,27 @@ def test_trained_models_reach_the_forecasts(spark, market, scratch):
     assert len(found) == 2 and all(r.pred_target_close_t1 is not None and r.pred_target_close_t5 is not None for r in found)
 
 
+def test_forecasts_of_a_retraining_start_from_the_latest_bar(spark, market):
+    days = dict(group="ALLSHARE", start="2020-01-01", as_of="2020-12-31")
+    found = training.retrain_and_forecast(spark, market, pooled_epochs=2, epochs=2, **days).collect()
+    last = spark.read.parquet(market + "/daily_bars.parquet").agg({"time": "max"}).first()[0]
+    assert {r.ticker for r in found} == {"AAA", "BBB"} and {r.time for r in found} == {last}
+    assert all(r.pred_time_t1 > last and r.pred_target_close_t5 is not None for r in found)
+
+
+def test_pooled_training_needs_enough_rows(spark, market):
+    days = dict(group="ALLSHARE", start="2020-01-01", as_of="2020-05-01")
+    with pytest.raises(ValueError, match="100 feature rows"):
+        training.train_pooled_model(spark, market, k=2, epochs=1, **days)
+
+
+def test_windows_may_include_the_labelled_row(spark):
+    rows = spark.createDataFrame([("A", i, [float(i)], float(i)) for i in range(4)], "ticker string, time int, x array<double>, y double")
+    windows = lambda gap: [(r.y, [v[0] for v in r.x]) for r in modeling.M.sequences(rows, 2, gap=gap).orderBy("time").collect()]
+    assert windows(1) == [(2, [0, 1]), (3, [1, 2])]
+    assert windows(0) == [(1, [0, 1]), (2, [1, 2]), (3, [2, 3])]
+
+
 def test_early_stopping_stores_the_best_epoch(spark, market, scratch):
     registry, days = scratch + "/registry", dict(group="ALLSHARE", start="2020-01-01", as_of="2020-12-31")
     epochs = training.early_stop_epoch(spark, market, registry, k=2, epochs=3, patience=1, **days).collect()
