@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from candlewick.plans import daily, feed, modeling, refresh
+from candlewick.plans import daily, feed, intraday, modeling, refresh
 from candlewick.sources import sinks
 from candlewick.sources.schemas import BARS
 from tests.compare import duck_connection
@@ -116,3 +116,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_refresh_runs_share_a_topic_without_mixing(spark, data_root, scratch):
+    root, topic, rejects = os.path.join(data_root, "sf0.001"), scratch + "/topic", scratch + "/rejects"
+    status = {r.status: r["count"] for r in intraday.valid_refresh_requests(spark, root).groupBy("status").count().collect()}
+    for run in (1, 2):
+        assert intraday.intraday_refresh(spark, root, topic, rejects).count() == status["accepted"]
+        assert spark.read.parquet(rejects).count() == run * status.get("rejected", 0)
