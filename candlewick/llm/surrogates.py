@@ -3,7 +3,8 @@
 Each entity gets one keyed surrogate wherever it occurs, so references to it stay together.
 Surrogates keep length, punctuation, case and script; vowels stay vowels, and a name keeps its
 last letters, which carry gender in many languages. No two entities share a surrogate, and no
-surrogate is an entity that occurs itself.
+surrogate is an entity that occurs itself; where these rules leave none, other last letters and
+then longer surrogates are taken.
 """
 
 from __future__ import annotations
@@ -28,10 +29,15 @@ LETTERS = [  # vowels and consonants of each script
     ("аеёиоуыэюя", "аеиоу"), ("бвгджзйклмнпрстфхцчшщъь", "бвгдзклмнпрст"),
     ("αεηιουωάέήίόύώ", "αειου"), ("βγδζθκλμνξπρσςτφχψ", "βγδκλμνπρστ"),
 ]
+LONGER = [("[а-яё]", "бвгдзклмнпрстжфх"), ("[α-ω]", "βγδκλμνπρστζθξφχ"), ("", "bcdfghklmnprstvz")]  # 16 letters of each script
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate for a lower-case ``value``; another ``attempt`` gives another one."""
+    """The surrogate for a lower-case ``value``; another ``attempt`` gives another one.
+
+    The second attempt changes a name's last letters too, and each later one adds a character,
+    so a value never runs out of surrogates.
+    """
     noise = F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string"), F.lit(part)), 256)
                        for part in ("a", "b")])
 
@@ -44,18 +50,24 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     token = value.rlike("^[0-9a-f]{32,}$")
     name = ~value.rlike("[0-9@]")
     head = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0))
-    tail = F.when(value.contains("@"), F.length(F.regexp_extract(value, r"\.[^.]*$", 0))).when(name, 2).otherwise(0)
+    tail = F.when(value.contains("@"), F.length(F.regexp_extract(value, r"\.[^.]*$", 0))).when(name & (attempt == 0), 2).otherwise(0)
 
     def char(c: Column, i: Column) -> Column:
         out = F.when((i < head) | (i >= F.length(value) - tail), c).when(token, pick("0123456789abcdef", i)) \
             .when(c.rlike("[0-9]"), pick("0123456789", i))
         for members, choices in LETTERS:
             out = out.when(F.instr(F.lit(members), c) > 0, pick(choices, i))
-        return out.otherwise(c)
+        return out.when(c.rlike(r"\p{L}"), pick(LETTERS[1][1], i)).otherwise(c)
 
     address = F.array_join(F.transform(F.split(value, r"\."), lambda part, i: (number(i) % 254 + 1).cast("string")), ".")
-    return F.when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), address) \
+    same_length = F.when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), address) \
         .otherwise(F.array_join(F.transform(F.split(value, ""), char), ""))
+    spare = F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string"), F.lit("longer")), 256)
+    letters = F.coalesce(*[F.when(value.rlike(script), F.translate(spare, "0123456789abcdef", choices))
+                           for script, choices in LONGER])
+    more = F.substring(F.when(name | value.contains("@"), letters).when(token, spare)
+                       .otherwise(F.translate(spare, "abcdef", "012345")), F.lit(1), F.greatest(attempt - 1, F.lit(0)))
+    return F.when(value.contains("@"), F.concat(more, same_length)).otherwise(F.concat(same_length, more))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:

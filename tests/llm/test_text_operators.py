@@ -212,6 +212,14 @@ def test_colliding_surrogates_try_again(spark):
     assert len({r.surrogate for r in rows}) == 6 and not {r.surrogate for r in rows} & {r.value for r in rows}
 
 
+def test_short_names_never_run_out_of_surrogates(spark):
+    names = ["li", "wu", "ng", "łł", "ли", *(f"{a}{b}n" for a in "bcdfghjklmnpqrstvwxz" for b in "aeiou")]
+    rows = surrogates.assign_surrogates(spark.createDataFrame([(n,) for n in names], "value string"), "k").collect()
+    assert sorted(r.value for r in rows) == sorted(names)
+    assert len({r.surrogate for r in rows} - set(names)) == len(names)
+    assert not any(r.surrogate.startswith(r.value) for r in rows)
+
+
 def test_only_longest_conversations_stay(spark):
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes"),
             (4, 0, "user", "hi"), (4, 1, "assistant", "no"), (4, 1, "assistant", "no"), (5, None, None, None)]
