@@ -1,6 +1,8 @@
 """Replaces personal data and secrets in texts with surrogates of the same kind.
 
 Each entity gets one keyed surrogate wherever it occurs, so references to it stay together.
+Names are found after a title. Each part of a name has its own surrogate, and further mentions
+of the parts in the same text are replaced too, with or without a title.
 Surrogates keep length, punctuation, case and script; vowels stay vowels, and a name keeps its
 last letters, which carry gender in many languages. No two entities share a surrogate, and no
 surrogate is an entity that occurs itself; where these rules leave none, other last letters and
@@ -15,15 +17,17 @@ from pyspark.sql import functions as F
 from candlewick.session import materialize
 
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Don|Doña|г-н|г-жа|Κύριος|Κυρία"
-ENTITY = "|".join([
+NAME = rf"(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}\p{{L}}+"
+CODES = "|".join([
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",       # e-mail address
     r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",                 # telephone number
     r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",                            # network address
     r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])",         # payment card
     r"(?<![\p{L}\p{N}])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}])",                          # social security number
     r"(?<![\p{L}\p{N}])(?=[a-f]*[0-9])[0-9a-f]{32,}(?![\p{L}\p{N}])",                        # access token
-    rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",  # name after a title
 ])
+TITLED = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? ){NAME}(?: {NAME})?"
+ENTITY = f"{CODES}|{TITLED}"
 LETTERS = [  # vowels and consonants of each script
     ("aeiouyáàâäãåæéèêëíìîïóòôöõøúùûü", "aeiou"), ("bcdfghjklmnpqrstvwxzñçß", "bcdfghklmnprstvz"),
     ("аеёиоуыэюя", "аеиоу"), ("бвгджзйклмнпрстфхцчшщъь", "бвгдзклмнпрст"),
@@ -89,6 +93,19 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         tried = tried.join(clash, "value", "left").select("value", (F.col("attempt") + F.coalesce("clash", F.lit(0))).alias("attempt"))
 
 
+def entity_pattern(found: Column) -> Column:
+    """The pattern of all entities in a text where ``ENTITY`` has ``found`` some.
+
+    It takes the parts of the names found there wherever they stand as words, also in capitals.
+    """
+    names = F.filter(found, lambda x: ~x.rlike("[0-9@]"))
+    parts = F.flatten(F.transform(names, lambda x: F.split(x, " ")))
+    forms = F.array_distinct(F.concat(parts, F.transform(parts, F.upper), F.transform(parts, F.initcap)))
+    part = F.concat(F.lit("(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) == 0, F.lit(CODES)).otherwise(
+        F.concat(F.lit(CODES + r"|(?=\p{Lu})(?<!\p{L})"), part, F.lit("(?: "), part, F.lit(")*")))
+
+
 def replace_entities(docs: DataFrame, key: str = "candlewick", text: str = "text") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced and their number in ``n_replaced``.
 
@@ -98,16 +115,23 @@ def replace_entities(docs: DataFrame, key: str = "candlewick", text: str = "text
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]
     found = docs.select(*columns, F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array()).alias("_found"))
-    hit = found.where(F.size("_found") > 0).withColumn("_list", F.sha2(F.to_json("_found"), 256))
+    hit = found.where(F.size("_found") > 0).withColumn("_pattern", entity_pattern(F.col("_found"))) \
+        .withColumn("_found", F.when(F.col("_pattern") == CODES, F.col("_found"))
+                    .otherwise(F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)))) \
+        .withColumn("_list", F.sha2(F.to_json("_found"), 256))
     lists = materialize(hit.select("_list", "_found").groupBy("_list").agg(F.first("_found").alias("_found")), "entities")
-    places = lists.select("_list", F.posexplode("_found").alias("at", "found")).withColumn("value", F.lower("found"))
+    parts = F.when(F.col("entity").rlike("[0-9@]"), F.array("entity")).otherwise(F.split("entity", " "))
+    places = lists.select("_list", F.posexplode("_found").alias("at", "entity")) \
+        .select("_list", "at", F.posexplode(parts).alias("part", "found")).withColumn("value", F.lower("found"))
     named = assign_surrogates(places.select("value").distinct(), key)
     # The surrogate takes the capitals of the place where it stands.
     cased = F.array_join(F.zip_with(F.split("surrogate", ""), F.split("found", ""),
                                     lambda s, c: F.when(c.rlike(r"\p{Lu}"), F.upper(s)).otherwise(F.coalesce(s, F.lit("")))), "")
-    ready = places.join(named, "value").groupBy("_list").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", cased.alias("s")))), lambda p: p["s"]).alias("_new"))
-    pieces = F.split(text, ENTITY, -1)
+    # A tab, which no entity holds, stands before each entity, and a space before a name's further parts.
+    piece = F.concat(F.when(F.col("part") == 0, "\t").otherwise(" "), cased)
+    ready = places.join(named, "value").groupBy("_list").agg(F.split(F.substring(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("at", "part", piece.alias("s")))), lambda p: p["s"]), ""), 2, 2**31 - 1), "\t").alias("_new"))
+    pieces = F.split(text, F.col("_pattern"), -1)
     joined = F.array_join(F.zip_with(pieces, F.col("_new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     done = hit.join(ready, "_list").select(*[joined.alias(text) if c == text else F.col(f"`{c}`")
                                              for c in docs.columns if c != "n_replaced"], F.size("_found").alias("n_replaced"))

@@ -212,6 +212,19 @@ def test_colliding_surrogates_try_again(spark):
     assert len({r.surrogate for r in rows}) == 6 and not {r.surrogate for r in rows} & {r.value for r in rows}
 
 
+def test_further_mentions_of_a_name_are_replaced_alike(spark):
+    texts = ["Mrs Anna Keller wrote to a.b@mail.example.org. Anna Keller said so. KELLER left; Kellers stay. Herr Dr. Wu too, Dr Li.",
+             "Mr Keller, 10.1.2.3", "Keller without a title"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_entities(docs).collect()}
+    anna, keller = re.match(r"Mrs (\w+) (\w+) wrote", got[0].text).groups()
+    assert {"Anna", "Keller"}.isdisjoint({anna, keller})
+    assert f"{anna} {keller} said so. {keller.upper()} left; Kellers stay. Herr Dr. " in got[0].text
+    assert not re.search(r"\b(Wu|Li)\b", got[0].text) and got[0].n_replaced == 6
+    assert got[1].text.startswith(f"Mr {keller}, ") and got[1].n_replaced == 2
+    assert got[2].text == texts[2]
+
+
 def test_short_names_never_run_out_of_surrogates(spark):
     names = ["li", "wu", "ng", "łł", "ли", *(f"{a}{b}n" for a in "bcdfghjklmnpqrstvwxz" for b in "aeiou")]
     rows = surrogates.assign_surrogates(spark.createDataFrame([(n,) for n in names], "value string"), "k").collect()
