@@ -1,22 +1,20 @@
 """Scores texts with a probabilistic suffix tree over words, learnt from the whole corpus.
 
-The tree predicts the next word from the longest context it holds. Contexts vary in length up
-to ``DEPTH`` words. One is looked at if it makes up ``CONTEXT`` of all training tokens, and it
-stays only if its next-word distribution diverges enough from that of the next shorter
-context. Each distribution is smoothed with the shorter one, down to a unigram model over all
-words of the corpus, which also serves as the base to compare with.
-
-Runs of words that make up at least ``COMMON`` of all tokens (so at most ``1 / COMMON`` of each
-length, whatever the corpus's size) are looked up inside the tasks. The counts of all other
-words are joined. Words are told apart by 64-bit hashes.
+The tree predicts the next word from the longest context it holds, one or two words. A context
+stays if its next-word distribution diverges enough from that of the next shorter context,
+however rare it is, so the tree grows with the corpus. Each distribution is smoothed with the
+shorter one, down to a unigram model over all words of the corpus, which also serves as the base
+to compare with.
+
+Runs of words, contexts and their probabilities are Spark tables. Runs that make up at least
+``COMMON`` of all tokens (so at most ``1 / COMMON``, whatever the corpus's size) are looked up
+inside the tasks, which spares the join its largest keys; all others are joined. Words are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +23,7 @@ from candlewick.llm.frames import text_slices
 from candlewick.llm.words import END_WORD, U64, mix, tokens
 from candlewick.session import materialize, ship_package
 
-DEPTH = 2
-CONTEXT = 1e-4
-COMMON = 2e-7
+COMMON = 1e-6
 DIVERGENCE = 10.0  # training log-likelihood (nats) that earns a context its place
 DISCOUNT = 0.9     # taken from each count after a context and given to the shorter one
 PRIOR = 5.0        # weight, in tokens, that the shorter context's distribution has at least
@@ -55,76 +51,56 @@ def word_runs(words: np.ndarray, age: np.ndarray, length: int) -> tuple[np.ndarr
     return runs, age + 2 >= length
 
 
-@dataclass
-class Level:
-    """Contexts of one length, and the counted runs that end one word after them."""
-
-    contexts: np.ndarray
-    share: np.ndarray  # weight of the shorter context's distribution
-    total: np.ndarray
-    runs: np.ndarray
-    counts: np.ndarray
+def longest_runs(words: np.ndarray, age: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the longest run that ends at each token, of its last two words, and whether it has three."""
+    pair, _ = word_runs(words, age, 2)
+    triple, inside = word_runs(words, age, 3)
+    return np.where(inside, triple, pair), pair, inside
 
 
-def count_runs(docs: DataFrame, length: int, contexts: np.ndarray, common: np.ndarray) -> DataFrame:
-    """Counts runs of ``length`` words: run, context (all but its last word), shorter, n.
+def count_runs(docs: DataFrame) -> DataFrame:
+    """All distinct longest runs of ``docs`` (text, held_out) and how often they occur in training.
 
-    From two words on, only runs after one of ``contexts`` whose ``shorter`` run (all but its
-    first word) is in ``common`` are counted; no other can be common. Tasks sum what they read
-    before the shuffle.
+    Returns run, word (its last), pair (its last two), before (the word before the last),
+    context (the two words before the last, null at a text's start) and n, 0 for runs of
+    held-out texts alone.
     """
     ship_package(docs.sparkSession)
 
     def run(batches):
-        held: list[pd.DataFrame] = []
         for rows in text_slices(batches, "text", SLICE):
-            words, _, age = tokens(rows.column("text").to_pylist())
-            runs, valid = word_runs(words, age, length)
-            if length > 1:
-                shorter, _ = word_runs(words, age, length - 1)
-                context = np.concatenate([[END_WORD], shorter[:-1]])
-                pick = np.flatnonzero(valid & find(contexts, context)[1])
-                pick = pick[find(common, shorter[pick])[1]]
-            else:
-                shorter = context = np.zeros_like(words)
-                pick = np.arange(len(words))
-            keys, first, n = np.unique(runs[pick], return_index=True, return_counts=True)
-            held.append(pd.DataFrame({"run": keys, "context": context[pick][first],
-                                      "shorter": shorter[pick][first], "n": n}))
-            if len(held) == 8:
-                held = [summed(held)]
-        if held:
-            table = pa.Table.from_pandas(summed(held), preserve_index=False)
-            yield from table.to_batches(max_chunksize=200_000)
-
-    def summed(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts).sort_values("run")
-        first = np.flatnonzero(np.diff(rows["run"].to_numpy(), prepend=~rows["run"].iloc[0])) if len(rows) else []
-        return rows.iloc[first].assign(n=np.add.reduceat(rows["n"].to_numpy(), first)) if len(rows) else rows
-
-    return docs.select("text").mapInArrow(run, "run long, context long, shorter long, n long") \
-        .groupBy("run", "context", "shorter").agg(F.sum("n").alias("n"))
-
-
-def grow_level(rows: pd.DataFrame, before: pd.DataFrame) -> tuple[Level, pd.DataFrame]:
-    """Tests the contexts of ``rows`` against the next shorter ones.
-
-    ``before`` holds the common runs one word shorter, with their count ``n`` and the
-    probability ``p`` of their last word. Returns the level and the same for ``rows``.
+            words, text, age = tokens(rows.column("text").to_pylist())
+            runs, pair, inside = longest_runs(words, age)
+            train = ~np.array(rows.column("held_out").to_pylist(), bool)
+            keys, first, which = np.unique(runs, return_index=True, return_inverse=True)
+            before, context = (np.concatenate([[END_WORD], x[:-1]])[first] for x in (words, pair))
+            n = np.bincount(which, train[text], len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(words[first]), pa.array(pair[first]), pa.array(before),
+                 pa.array(context, mask=~inside[first]), pa.array(n)], ["run", "word", "pair", "before", "context", "n"])
+
+    return docs.select("text", "held_out").mapInArrow(
+        run, "run long, word long, pair long, before long, context long, n long") \
+        .groupBy("run", "word", "pair", "before", "context").agg(F.sum("n").alias("n"))
+
+
+def grow_level(runs: DataFrame) -> DataFrame:
+    """``runs`` with p, the probability of their last word, for contexts of one length.
+
+    ``runs`` has context, n and shorter, the probability after the next shorter context. A
+    context whose distribution does not diverge enough leaves that as it is.
     """
-    rows = rows.sort_values("run").reset_index(drop=True)
-    shorter = before["p"].to_numpy()[find(before["run"].to_numpy(), rows["shorter"].to_numpy())[0]]
-    contexts, which = np.unique(rows["context"].to_numpy(), return_inverse=True)
-    total = before["n"].to_numpy()[find(before["run"].to_numpy(), contexts)[0]].astype(float)
-    n = rows["n"].to_numpy() - DISCOUNT
-    rest = np.maximum(total - np.bincount(which, n, len(contexts)), 0)
-    share = (rest + PRIOR) / (total + PRIOR)
-    p = n / (total + PRIOR)[which] + share[which] * shorter
-    gain = np.bincount(which, n * np.log(p / shorter), len(contexts)) + rest * np.log(share)
-    kept = gain >= DIVERGENCE
-    level = Level(contexts[kept], share[kept], (total + PRIOR)[kept],
-                  rows["run"].to_numpy()[kept[which]], n[kept[which]])
-    return level, rows.assign(p=np.where(kept[which], p, shorter))[["run", "n", "p"]]
+    n = F.col("n") - DISCOUNT
+    totals = runs.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), (F.count("*") * DISCOUNT).alias("rest"))
+    share = (F.col("rest") + PRIOR) / (F.col("total") + PRIOR)
+    own = F.greatest(n, F.lit(0.0)) / (F.col("total") + PRIOR) + share * F.col("shorter")
+    placed = materialize(runs.join(totals, "context", "left").withColumn("own", own).withColumn("share", share), "placed")
+    kept = placed.where("n > 0").groupBy("context").agg(
+        (F.sum(n * F.log(F.col("own") / F.col("shorter"))) + F.max("rest") * F.log(F.max("share"))).alias("gain")) \
+        .where(F.col("gain") >= DIVERGENCE)
+    return placed.join(kept, "context", "left") \
+        .withColumn("p", F.when(F.col("gain").isNotNull(), F.col("own")).otherwise(F.col("shorter"))) \
+        .drop("total", "rest", "own", "share", "gain", "shorter")
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -134,58 +110,50 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     and score (the tree), both log10. A null text counts as empty and holds the end token alone.
     All unknown words count as one.
     """
-    learnt = docs.where(train)
-    words = materialize(count_runs(learnt, 1, None, None).select(F.col("run").alias("word"), F.col("n").alias("c")), "words")
-    size, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    mass = size + UNSEEN * (distinct + 1)
-    common = words.where(F.col("c") >= size * COMMON).toPandas().sort_values("word")
-    common = pd.DataFrame({"run": common["word"].to_numpy(np.int64), "n": common["c"].to_numpy(np.int64)})
-    runs = common.assign(p=(common["n"] + UNSEEN) / mass)
-    known, chance = runs["run"].to_numpy(), runs["p"].to_numpy()
-    levels: list[Level] = []
-    for length in range(2, DEPTH + 2):
-        contexts = runs["run"].to_numpy()[runs["n"] >= size * CONTEXT]
-        counted = count_runs(learnt, length, contexts, runs["run"].to_numpy()).where(F.col("n") >= size * COMMON)
-        level, runs = grow_level(counted.toPandas(), runs)
-        levels.append(level)
+    docs = docs.select(F.col("doc_id").cast("long"), "text", (~F.coalesce(train, F.lit(False))).alias("held_out"))
+    runs = materialize(count_runs(docs), "runs")
+    words = materialize(runs.groupBy("word").agg(F.sum("n").alias("c")), "words")
+    size, distinct = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    base = ((F.col("c") + UNSEEN) / (size + UNSEEN * (distinct + 1))).alias("base")
+    pairs = runs.groupBy("pair", "word", F.col("before").alias("context")).agg(F.sum("n").alias("n")) \
+        .join(words.select("word", base, (F.col("c") > 0).cast("int").alias("known")), "word")
+    pairs = grow_level(pairs.select("pair", "context", "n", "base", "known", F.col("base").alias("shorter")))
+    triples = runs.select("run", "pair", "context", "n") \
+        .join(pairs.select("pair", "base", "known", F.col("p").alias("shorter")), "pair").drop("pair")
+    chances = materialize(grow_level(triples).select("run", "n", "known", F.log10("base").alias("base"),
+                                                     F.log10("p").alias("tree")), "chances")
+    common = chances.where(F.col("n") >= size * COMMON).where("n > 0").drop("n").toPandas().sort_values("run")
+    table, known, base, tree = (common[c].to_numpy() for c in ("run", "known", "base", "tree"))
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
-            hashes, text, age = tokens(rows.column("text").to_pylist())
-            at, hit = find(known, hashes)
-            base = np.where(hit, chance[at] if len(chance) else 1.0, 1.0)
-            p = base.copy()
-            for length, level in enumerate(levels, 2):
-                ended, valid = word_runs(hashes, age, length)
-                context = np.concatenate([[END_WORD], word_runs(hashes, age, length - 1)[0][:-1]])
-                c, there = find(level.contexts, context)
-                use = np.flatnonzero(valid & there)
-                r, seen = find(level.runs, ended[use])
-                n = np.where(seen, level.counts[r], 0) if len(level.counts) else 0
-                p[use] = n / level.total[c[use]] + level.share[c[use]] * p[use]
-            docs_here = rows.num_rows
-            offsets = np.searchsorted(text[~hit], np.arange(docs_here + 1)).astype(np.int32)
+            words, text, age = tokens(rows.column("text").to_pylist())
+            runs, _, _ = longest_runs(words, age)
+            at, hit = find(table, runs)
+            n, here, at = rows.num_rows, text[hit], at[hit]
+            offsets = np.searchsorted(text[~hit], np.arange(n + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), rows.column("held_out"),
-                pa.array(np.bincount(text, minlength=docs_here)),
-                pa.array(np.bincount(text[hit], minlength=docs_here)),
-                pa.array(np.bincount(text, np.log10(base), docs_here)),
-                pa.array(np.bincount(text, np.log10(p), docs_here)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[~hit]))],
-                ["doc_id", "held_out", "n_tokens", "n_common", "base", "tree", "rare"])
-
-    scored = materialize(docs.select(F.col("doc_id").cast("long"), "text", (~train).alias("held_out")).mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, n_common long, base double, tree double, "
-             "rare array<long>"), "scored")
-    chance_of_rare = F.log10((F.coalesce("c", F.lit(0)) + F.lit(UNSEEN)) / F.lit(mass))
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(words, "word", "left") \
-        .groupBy("doc_id").agg(F.count("c").alias("n_rare"), F.sum(chance_of_rare).alias("rare"))
-    rest = F.coalesce(rare["rare"], F.lit(0.0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(size).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("tree") + rest).alias("score"))
+                rows.column("doc_id"), rows.column("held_out"), pa.array(np.bincount(text, minlength=n)),
+                *[pa.array(np.bincount(here, x[at], n).astype(float)) for x in (known, base, tree)],
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(runs[~hit]))],
+                ["doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare"])
+
+    scored = docs.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, known double, base double, "
+                                  "tree double, rare array<long>").withColumn("row", F.monotonically_increasing_id())
+    # The first of a text's rows carries what its common runs add up to.
+    parts = scored.select("row", F.struct("doc_id", "held_out", "n_tokens", "known", "base", "tree").alias("text"),
+                          F.posexplode_outer("rare").alias("at", "run")) \
+        .select("row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("text")).alias("text"),
+                F.col("at").isNotNull().alias("rare"), F.coalesce("run", "row").alias("run"))
+    met = parts.join(chances.drop("n"), "run", "left")
+
+    def total(name: str) -> Column:
+        return F.max(f"text.{name}") + F.coalesce(F.sum(F.when(F.col("rare"), F.col(name))), F.lit(0))
+
+    return met.groupBy("row").agg(
+        F.max("text.doc_id").alias("doc_id"), F.max("text.held_out").alias("held_out"), F.max("text.n_tokens").alias("n_tokens"),
+        total("known").cast("long").alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
+        total("base").alias("base_score"), total("tree").alias("score")).drop("row")
 
 
 def document_scores(spark, root: str) -> DataFrame:

@@ -193,6 +193,15 @@ def test_suffix_tree_base_is_exact_and_context_helps(docs, texts):
         assert r.score < 0
 
 
+def test_suffix_tree_keeps_rare_contexts_in_a_large_corpus(spark):
+    """Twelve made-up texts with a fixed phrase, among so many others that it is a tiny share of all tokens."""
+    filler = spark.range(300).select("id", F.expr("concat_ws(' ', transform(sequence(1, 2000), i -> concat('w', hash(id, i) % 50)))").alias("text"))
+    phrase = spark.range(1000, 1013).select("id", F.lit("amber falcon").alias("text"))
+    docs = filler.union(phrase).withColumnRenamed("id", "doc_id")
+    row = suffix_tree.score_texts(docs, F.col("doc_id") != 1012).where("doc_id = 1012").first()
+    assert row.held_out and row.n_known == 3 and row.score > row.base_score + 5
+
+
 def test_surrogates_hide_entities_and_keep_references(spark):
     texts = ["Write to Ann.Lee@mail.example.org or +1 (212) 555-0147.", "ann.lee@mail.example.org again, 10.1.2.3",
              "Card 4000123412341234, Mrs. Anna Bell", "nothing here 12", None, ""]
