@@ -21,6 +21,7 @@ LETTER = regex.compile(r"\p{L}")
 WINDOW = 128
 SAMPLE_PER_LANGUAGE = 300
 FOLDS, HELD_OUT = 4, 2
+MAJORITY = 0.5  # mean probability from which a text counts as written in the predicted language
 
 
 def windows(text: str) -> np.ndarray:
@@ -189,6 +190,14 @@ def document_languages(spark, root: str) -> DataFrame:
 
 
 def determined_documents(spark, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text has a language at all, as they came."""
+    """Documents whose text has a language, with a missing ``lang`` filled in.
+
+    A text without a letter has none, nor has one without ``lang`` whose prediction scores below
+    ``MAJORITY``. Where no document has a ``lang`` to learn from, all texts with letters stay.
+    """
     tagger = train_tagger(docs.where(~held_out(F.col("doc_id"))))
-    return identify_language(docs, tagger).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    if not tagger.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, tagger).where(F.col("lang_pred") != UNDETERMINED) \
+        .where(F.col("lang").isNotNull() | (F.col("score") >= MAJORITY))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -162,6 +162,18 @@ def test_language_tagger_learns_and_rejects_texts_without_letters(spark):
     assert got[90].lang_pred == got[91].lang_pred == "und" and got[90].score == 0
 
 
+def test_predictions_fill_missing_languages_and_unlabelled_corpora_stay(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join("".join(rng.choice(k) for _ in range(5)) for _ in range(40)), lang)
+            for i, (k, lang) in enumerate([("badokimu", "aa"), ("xyrtpqzw", "bb")] * 20)]
+    rows += [(90, "bado kimu mudo " * 9, None), (91, "xyrt pqzw tryx " * 9, None), (92, "12 !", None), (93, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in language.determined_documents(spark, docs, "").collect()}
+    assert got == {i: lang for i, _, lang in rows[:40]} | {90: "aa", 91: "bb"}
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.determined_documents(spark, bare, "").collect()} == {*range(40), 90, 91}
+
+
 def test_language_gradients_match_differences():
     model = language.ByteTagger(["a", "b"], units=3)
     model.weights = {k: w.astype(np.float64) for k, w in model.weights.items()}
