@@ -31,6 +31,7 @@ SLICE = 1_000_000
 BLOCK = 1024         # members of a group that one task compares with as many others
 MAP_BITS = 9, 16     # least and greatest size of a parity map, as powers of two
 PROBES = np.random.default_rng(11).integers(0, REGISTERS, (64, REGISTERS))
+TURNS = np.random.default_rng(12).random((REGISTERS, REGISTERS)).argsort(axis=1)  # when each register asks each bucket
 
 
 def shingle_sets(texts: list, size: int) -> list[np.ndarray]:
@@ -77,8 +78,11 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
         take = ~filled & own[:, probe]
         lowest = np.where(take, lowest[:, probe], lowest)
         filled |= take
-    least = np.where(own, lowest, U64(0xFFFFFFFFFFFFFFFF)).min(axis=1, keepdims=True)
-    mantissa, exponent = np.frexp(np.where(filled, lowest, least).astype(np.float64) + 1)
+    for i in np.flatnonzero(own.any(axis=1) & ~filled.all(axis=1)):  # small sets: ask all buckets in turn
+        empty, full = np.flatnonzero(~filled[i]), np.flatnonzero(own[i])
+        lowest[i, empty] = lowest[i, full[TURNS[np.ix_(empty, full)].argmin(axis=1)]]
+    lowest[~own.any(axis=1)] = U64(0xFFFFFFFFFFFFFFFF)
+    mantissa, exponent = np.frexp(lowest.astype(np.float64) + 1)
     return ((64 - exponent).clip(0, 63).astype(np.uint16) << np.uint16(10)) | \
         ((mantissa * 2 - 1) * 1023).astype(np.uint16)
 

@@ -107,6 +107,12 @@ def test_parity_maps_never_overstate_differences():
     assert maps.differences(2, np.array([3]))[0] >= 0.9 * len(np.setxor1d(sets[2], sets[3]))
 
 
+def test_short_texts_that_differ_in_one_run_share_a_band():
+    hashes = np.random.default_rng(8).integers(0, 2**63, (3000, 5)).astype(np.uint64) * np.uint64(2)
+    larger, smaller = (minhash.band_keys(minhash.sketch([np.sort(row[:n]) for row in hashes])) for n in (5, 4))
+    assert (larger == smaller).any(axis=1).all()
+
+
 def test_strangers_in_a_large_group_keep_their_links(spark, monkeypatch):
     """Made-up near copies, dealt in blocks much smaller than their group."""
     monkeypatch.setattr(minhash, "BLOCK", 7)
