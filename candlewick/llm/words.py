@@ -12,6 +12,7 @@ import numpy as np
 SPACE, END = 32, 10
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 U64 = np.uint64
+BLOCK = 1 << 17  # bytes hashed at a time
 END_WORD = np.int64(1)
 
 
@@ -21,8 +22,9 @@ def plain_bytes(text: str | None) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, BASE, U64), np.full(size, pow(BASE, -1, 1 << 64), U64)
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse, one for each byte of a block."""
+    up, down = np.full(BLOCK + 1, BASE, U64), np.full(BLOCK + 1, pow(BASE, -1, 1 << 64), U64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
@@ -34,22 +36,51 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``data`` starts and stops; ``SPACE`` and ``END`` close words."""
+    stops = np.flatnonzero((data == SPACE) | (data == END))
+    starts = np.concatenate([[0], stops[:-1] + 1]) if len(stops) else stops
+    real = stops > starts
+    return starts[real], stops[real]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of each word: a polynomial in its bytes, mixed.
+
+    Sums from the start of a block give all of its words in one pass. Blocks are small, so the
+    memory this takes does not depend on the length of ``data``, nor on that of a word.
+    """
+    up, down = powers()
+    out = np.empty(len(starts), U64)
+    at = 0
+    while at < len(starts):
+        low = starts[at]
+        to = int(np.searchsorted(stops, low + BLOCK, side="right"))
+        if to == at:  # one word longer than a block
+            total = 0
+            for i in reversed(range(low, stops[at], BLOCK)):
+                part = data[i:min(i + BLOCK, stops[at])].astype(U64) + U64(1)
+                total = (int((part * up[:len(part)]).sum()) + total * pow(BASE, BLOCK, 1 << 64)) % (1 << 64)
+            out[at] = total
+            at += 1
+            continue
+        block = data[low:stops[to - 1]].astype(U64) + U64(1)
+        sums = np.zeros(len(block) + 1, U64)
+        np.cumsum(block * up[:len(block)], out=sums[1:])
+        begin = starts[at:to] - low
+        out[at:to] = (sums[stops[at:to] - low] - sums[begin]) * down[begin]
+        at = to
+    return mix(out)
+
+
 def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word in ``data`` and the text it is in.
 
     ``data`` holds texts made by ``plain_bytes``, each closed by ``END``; ``ends`` holds the
-    position after each text. A word's hash is a polynomial in its bytes, so sums from the
-    start give all of them in one pass.
+    position after each text.
     """
-    size = 1 << max(16, (len(data) + 1).bit_length())
-    up, down = powers(size)
-    sums = np.zeros(len(data) + 1, U64)
-    np.cumsum((data.astype(U64) + U64(1)) * up[:len(data)], out=sums[1:])
-    stops = np.flatnonzero((data == SPACE) | (data == END))
-    starts = np.concatenate([[0], stops[:-1] + 1]) if len(stops) else stops
-    real = stops > starts
-    starts, stops = starts[real], stops[real]
-    return mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(ends, stops, side="right")
+    starts, stops = word_spans(data)
+    return hash_spans(data, starts, stops), np.searchsorted(ends, stops, side="right")
 
 
 def tokens(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
