@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.frames import text_slices
+from candlewick.llm.frequent_keys import DEALT, bit_map, dealt_keys, marked, surviving_keys
 from candlewick.llm.words import END, SPACE, U64, hash_spans, mix, word_spans
 from candlewick.session import materialize, ship_package
 
@@ -34,9 +35,7 @@ LONGEST = 4
 LEAST = 30          # occurrences that make a run frequent
 INSIDE = 80         # a phrase goes if a longer one around it has this percentage of its count
 BEST = 2_000        # phrases reported for each language
-MAP_BITS = 25       # the map of survivors has two to this power bits
-SLICE = 8_000_000   # bytes of text counted at a time
-BUFFER = 1_000_000  # counts a summary takes in at once, at least
+SLICE = 3_000_000   # bytes of text counted at a time
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes(END if b in BREAKS else SPACE if b == 9 else b | 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -72,18 +71,8 @@ class Runs:
         return b" ".join(text.split()).decode("utf-8", "replace")
 
 
-def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bit of each key is set."""
-    at = keys >> U64(64 - MAP_BITS)
-    return (bits[at >> U64(6)] >> (at & U64(63))) & U64(1) == 1
-
-
 def sent_runs(docs: DataFrame, size: int, shorter: np.ndarray | None, parts: int) -> DataFrame:
-    """Runs of ``size`` words that may be frequent, counted by slices of text.
-
-    One row per slice and part: part, mass (occurrences in all), keys (hashes) and n (their counts)
-    as 64-bit numbers in bytes. A slice bounds their length.
-    """
+    """Runs of ``size`` words that may be frequent, counted by slices of text."""
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
@@ -94,79 +83,9 @@ def sent_runs(docs: DataFrame, size: int, shorter: np.ndarray | None, parts: int
             if shorter is not None:
                 known = marked(shorter, runs.of(size - 1))
                 fit &= known[:-1] & known[1:]
-            keys, n = np.unique(runs.of(size)[fit], return_counts=True)
-            part = keys % U64(parts)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(1, parts, dtype=U64))
-            keys, n = np.split(keys[order], cuts), np.split(n[order], cuts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(parts), pa.int32()), pa.array([int(x.sum()) for x in n], pa.int64()),
-                 *[pa.array([x.tobytes() for x in column], pa.binary()) for column in (keys, n)]],
-                ["part", "mass", "keys", "n"])
-
-    return docs.mapInArrow(run, "part int, mass long, keys binary, n binary").where("mass > 0")
-
-
-class Summary:
-    """A Misra-Gries summary: holds at most ``capacity`` keys and undercounts none by more than ``lost``.
-
-    ``lost`` stays below the mass counted over ``capacity``.
-    """
-
-    def __init__(self, capacity: int):
-        self.capacity, self.lost, self.waiting = capacity, 0, 0
-        self.keys, self.n = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
-
-    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
-        self.keys.append(keys)
-        self.n.append(n)
-        self.waiting += len(keys)
-        if self.waiting >= max(BUFFER, self.capacity):
-            self.settle()
-
-    def settle(self) -> None:
-        keys, n = np.concatenate(self.keys), np.concatenate(self.n)
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-        keys, n = keys[first], np.add.reduceat(n[order], first) if len(first) else n
-        if len(keys) > self.capacity:
-            cut = np.partition(n, -self.capacity - 1)[-self.capacity - 1]
-            keys, n = keys[n > cut], n[n > cut] - cut
-            self.lost += int(cut)
-        self.keys, self.n, self.waiting = [keys], [n], 0
-
-    def at_least(self, least: int) -> np.ndarray:
-        """All keys that may have been counted ``least`` times."""
-        self.settle()
-        return self.keys[0][self.n[0] + self.lost >= least]
-
-
-def surviving_runs(sent: DataFrame, parts: int, least: int) -> DataFrame:
-    """The keys of ``sent`` that may occur ``least`` times, all that do among them."""
-    mass = sent.groupBy("part").agg(F.sum("mass").alias("total"))  # one row per part
-
-    def run(batches):
-        held: dict[int, Summary] = {}
-        for rows in batches:
-            for part, total, keys, n in zip(*(rows.column(c).to_pylist() for c in ("part", "total", "keys", "n"))):
-                if part not in held:
-                    held[part] = Summary(total // least + 1)
-                held[part].add(np.frombuffer(keys, U64), np.frombuffer(n, np.int64))
-        for summary in held.values():
-            yield pa.RecordBatch.from_arrays([pa.array(summary.at_least(least).view(np.int64))], ["key"])
-
-    return sent.drop("mass").join(F.broadcast(mass), "part").repartition(parts, "part").mapInArrow(run, "key long")
-
+            yield dealt_keys(runs.of(size)[fit], parts)
 
-def bit_map(keys: DataFrame) -> np.ndarray:
-    """A map of ``2 ** MAP_BITS`` bits in which those of ``keys`` are set."""
-    at = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    found = keys.groupBy(F.shiftright(at, 6).alias("at")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return bits.view(U64)
+    return docs.mapInArrow(run, DEALT).where("mass > 0")
 
 
 def exact_counts(docs: DataFrame, maps: dict[int, np.ndarray], least: int) -> DataFrame:
@@ -179,15 +98,18 @@ def exact_counts(docs: DataFrame, maps: dict[int, np.ndarray], least: int) -> Da
         for rows in text_slices(batches, "text", SLICE):
             runs = Runs(rows)
             words = np.bincount(runs.lang, minlength=len(runs.names))
-            out = [(name, 0, "", n) for name, n in zip(runs.names, words.tolist())]
+            columns = [runs.names[:], [0] * len(words), [""] * len(words), words.tolist()]
             for size in range(1, LONGEST + 1):
                 if len(runs.starts) < size:
                     break
                 fit = np.flatnonzero(runs.whole(size) & marked(maps[size], runs.of(size)))
                 _, first, n = np.unique(runs.of(size)[fit], return_index=True, return_counts=True)
-                out += [(runs.names[runs.lang[i]], size, runs.phrase(i, size), k) for i, k in zip(fit[first].tolist(), n.tolist())]
+                first = fit[first].tolist()
+                found = [runs.names[runs.lang[i]] for i in first], [size] * len(first), [runs.phrase(i, size) for i in first], n.tolist()
+                for column, values in zip(columns, found):
+                    column += values
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out), (pa.string(), pa.int32(), pa.string(), pa.int64()))],
+                [pa.array(x, t) for x, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))],
                 ["lang", "size", "phrase", "n"])
 
     return docs.mapInArrow(run, "lang string, size int, phrase string, n long") \
@@ -203,7 +125,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     maps: dict = {}
     for size in range(1, LONGEST + 1):
         sent = materialize(sent_runs(docs, size, maps.get(size - 1), parts), "runs")
-        maps[size] = bit_map(surviving_runs(sent, parts, least))
+        maps[size] = bit_map(surviving_keys(sent, parts, least))
     return materialize(exact_counts(docs, maps, least), "phrases")
 
 

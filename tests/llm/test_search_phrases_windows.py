@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from candlewick.llm import collocations, search, window_filling
+from candlewick.llm import collocations, frequent_keys, search, window_filling
 
 WORDS = ["The", "river", "stone", "OVER", "under", "light", "of", "a", "Grün", "house", "walks", "漢字", "x-ray", "it's"]
 SCHEMA = "doc_id long, text string, lang string, score double, n long"
@@ -99,7 +99,7 @@ def phrases_by_hand(rows, least, best):
 @pytest.mark.parametrize("least, best", [(30, 2_000), (5, 40), (1, 5_000)])
 def test_collocations_are_exact(docs, rows, monkeypatch, least, best):
     monkeypatch.setattr(collocations, "SLICE", 3_000)  # many summaries to merge
-    monkeypatch.setattr(collocations, "BUFFER", 50)
+    monkeypatch.setattr(frequent_keys, "BUFFER", 50)
     got = collocations.collocations(docs, least, best)
     assert set(map(tuple, got.collect())) == phrases_by_hand(rows, least, best)
 
@@ -113,7 +113,7 @@ def test_summary_keeps_every_frequent_key():
     rng = np.random.default_rng(4)
     keys = np.concatenate([rng.integers(0, 5_000, 20_000), np.repeat(np.arange(30), 60)]).astype(np.uint64)
     rng.shuffle(keys)
-    summary = collocations.Summary(len(keys) // 40 + 1)
+    summary = frequent_keys.Summary(len(keys) // 40 + 1)
     for part in np.array_split(keys, 50):
         summary.add(*np.unique(part, return_counts=True))
         summary.settle()
