@@ -1,15 +1,20 @@
 """Scores texts with a probabilistic suffix tree over words, learnt from the whole corpus.
 
-The tree predicts the next word from the longest context it holds, one or two words. A context
-stays if its next-word distribution diverges enough from that of the next shorter context,
-however rare it is, so the tree grows with the corpus. Each distribution is smoothed with the
-shorter one, down to a unigram model over all words of the corpus, which also serves as the base
-to compare with.
-
-Runs of words, contexts and their probabilities are Spark tables. Runs that make up at least
-``COMMON`` of all tokens (so at most ``1 / COMMON``, whatever the corpus's size) are looked up
-inside the tasks, which spares the join its largest keys; all others are joined. Words are told
-apart by 64-bit hashes.
+The tree predicts the next word from the longest context it holds, up to ``DEPTH`` words. A context
+stays if its next-word distribution diverges enough from that of the next shorter one. Each
+distribution is smoothed with the shorter one, down to a unigram model over all words, which also
+serves as the base to compare with.
+
+1. Runs of words that occur at least ``LEAST`` times in training are found by mergeable summaries,
+   then counted exactly. The limit is the same for every corpus, so the tree grows with it.
+2. Level by level, runs get their probability after each context, and contexts are tested.
+3. A text's score is a sum over its runs: what a context gives to the words it has not
+   seen, and what a run adds to that. Runs that make up at least ``COMMON`` of all tokens (so at most
+   ``DEPTH + 1`` over ``COMMON``, whatever the corpus's size) are looked up inside the tasks, which
+   spares the join its largest keys. Others are joined, if a map of fixed size says they may count.
+
+Words are told apart by 64-bit hashes. Repeated rows are learnt from and scored each time, a null text
+holds the end token alone, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,15 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.frames import text_slices
+from candlewick.llm.frequent_keys import DEALT, bit_map, dealt_keys, marked, surviving_keys
 from candlewick.llm.words import END_WORD, U64, mix, tokens
 from candlewick.session import materialize, ship_package
 
+DEPTH = 3           # words in a context, at most
+LEAST = 2           # training occurrences of a run that counts
 COMMON = 1e-6
-DIVERGENCE = 10.0  # training log-likelihood (nats) that earns a context its place
-DISCOUNT = 0.9     # taken from each count after a context and given to the shorter one
-PRIOR = 5.0        # weight, in tokens, that the shorter context's distribution has at least
-UNSEEN = 0.1       # count given to every word of the unigram model
-SLICE = 1_000_000
+DIVERGENCE = 5.0    # training log-likelihood (nats) that earns a context its place
+DISCOUNT = 0.8      # taken from each count after a context and given to the shorter one
+PRIOR = 1.0         # weight, in tokens, that the shorter context's distribution has at least
+UNSEEN = 0.1        # count given to every word of the unigram model
+SLICE = 2_000_000
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,121 +47,159 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def word_runs(words: np.ndarray, age: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``length`` words that end at each token, and whether they lie in its text.
+def word_runs(texts: list) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The text of each token, and for each size up to ``DEPTH + 1`` the hash of the run that ends at
+    each token and whether it lies in that text.
 
     The end token of the text before stands for a text's start.
     """
-    runs = words
-    for _ in range(length - 1):
-        before = np.concatenate([[END_WORD], runs[:-1]])
-        runs = mix(before.view(U64) * U64(0xD6E8FEB86659FD93) + words.view(U64)).view(np.int64)
-    return runs, age + 2 >= length
+    words, text, age = tokens(texts)
+    runs = [words.view(U64)]
+    for _ in range(DEPTH):
+        runs.append(mix(shifted(runs[-1], U64(END_WORD)) * U64(0xD6E8FEB86659FD93) + runs[0]))
+    return text, runs, [age + 2 > size for size in range(DEPTH + 1)]
 
 
-def longest_runs(words: np.ndarray, age: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the longest run that ends at each token, of its last two words, and whether it has three."""
-    pair, _ = word_runs(words, age, 2)
-    triple, inside = word_runs(words, age, 3)
-    return np.where(inside, triple, pair), pair, inside
+def shifted(x: np.ndarray, first) -> np.ndarray:
+    """For each token, the value at the token before; ``first`` for the first."""
+    return np.concatenate([[first], x[:-1]]).astype(x.dtype, copy=False)
+
+
+def sent_runs(docs: DataFrame, sizes: range, pairs: np.ndarray | None, parts: int) -> DataFrame:
+    """Hashes of the runs of ``sizes`` words in training whose ``pairs`` may all be frequent."""
+
+    def run(batches):
+        for rows in text_slices(batches, "text", SLICE):
+            text, runs, whole = word_runs(rows.column("text").to_pylist())
+            train = ~np.array(rows.column("held_out").to_pylist(), bool)[text]
+            keys, fit = [], train
+            known = None if pairs is None else marked(pairs, runs[1])
+            for size in range(2, sizes.stop):
+                if known is not None:
+                    fit = fit & known if size == 2 else known & shifted(fit, False) & train
+                if size in sizes:
+                    keys.append(runs[size - 1][fit & whole[size - 1]])
+            yield dealt_keys(np.concatenate(keys), parts)
+
+    return docs.mapInArrow(run, DEALT).where("mass > 0")
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
-    """All distinct longest runs of ``docs`` (text, held_out) and how often they occur in training.
+    """All words in training and all longer runs that occur ``LEAST`` times there.
 
-    Returns run, word (its last), pair (its last two), before (the word before the last),
-    context (the two words before the last, null at a text's start) and n, 0 for runs of
-    held-out texts alone.
+    Returns size, run, context (the run without its last word), shorter (without its first) and n.
     """
-    ship_package(docs.sparkSession)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = bit_map(surviving_keys(materialize(sent_runs(docs, range(2, 3), None, parts), "pairs"), parts, LEAST))
+    longer = bit_map(surviving_keys(materialize(sent_runs(docs, range(3, DEPTH + 2), pairs, parts), "runs"), parts, LEAST))
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
-            words, text, age = tokens(rows.column("text").to_pylist())
-            runs, pair, inside = longest_runs(words, age)
-            train = ~np.array(rows.column("held_out").to_pylist(), bool)
-            keys, first, which = np.unique(runs, return_index=True, return_inverse=True)
-            before, context = (np.concatenate([[END_WORD], x[:-1]])[first] for x in (words, pair))
-            n = np.bincount(which, train[text], len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(words[first]), pa.array(pair[first]), pa.array(before),
-                 pa.array(context, mask=~inside[first]), pa.array(n)], ["run", "word", "pair", "before", "context", "n"])
-
-    return docs.select("text", "held_out").mapInArrow(
-        run, "run long, word long, pair long, before long, context long, n long") \
-        .groupBy("run", "word", "pair", "before", "context").agg(F.sum("n").alias("n"))
-
-
-def grow_level(runs: DataFrame) -> DataFrame:
-    """``runs`` with p, the probability of their last word, for contexts of one length.
-
-    ``runs`` has context, n and shorter, the probability after the next shorter context. A
-    context whose distribution does not diverge enough leaves that as it is.
+            text, runs, whole = word_runs(rows.column("text").to_pylist())
+            train = ~np.array(rows.column("held_out").to_pylist(), bool)[text]
+            for size in range(1, DEPTH + 2):
+                fit = train & whole[size - 1]
+                if size > 1:
+                    fit &= marked(pairs if size == 2 else longer, runs[size - 1])
+                at = np.flatnonzero(fit)
+                keys, first, n = np.unique(runs[size - 1][at], return_index=True, return_counts=True)
+                at = at[first]
+                context, shorter = (shifted(runs[size - 2], U64(END_WORD))[at], runs[size - 2][at]) if size > 1 else (keys, keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), size, np.int32)), *[pa.array(x.view(np.int64)) for x in (keys, context, shorter, n)]],
+                    ["size", "run", "context", "shorter", "n"])
+
+    return docs.mapInArrow(run, "size int, run long, context long, shorter long, n long") \
+        .groupBy("size", "run", "context", "shorter").agg(F.sum("n").alias("n")).where(f"size = 1 or n >= {LEAST}")
+
+
+def grow_level(runs: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds the runs of one size to a tree whose next shorter ones are ``known`` (run, n, p).
+
+    Returns the runs with their probability p, and what contexts and runs add to a score (run, n, tree):
+    a context the share it leaves to the shorter one, a run its gain over that.
     """
-    n = F.col("n") - DISCOUNT
-    totals = runs.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), (F.count("*") * DISCOUNT).alias("rest"))
-    share = (F.col("rest") + PRIOR) / (F.col("total") + PRIOR)
-    own = F.greatest(n, F.lit(0.0)) / (F.col("total") + PRIOR) + share * F.col("shorter")
-    placed = materialize(runs.join(totals, "context", "left").withColumn("own", own).withColumn("share", share), "placed")
-    kept = placed.where("n > 0").groupBy("context").agg(
-        (F.sum(n * F.log(F.col("own") / F.col("shorter"))) + F.max("rest") * F.log(F.max("share"))).alias("gain")) \
-        .where(F.col("gain") >= DIVERGENCE)
-    return placed.join(kept, "context", "left") \
-        .withColumn("p", F.when(F.col("gain").isNotNull(), F.col("own")).otherwise(F.col("shorter"))) \
-        .drop("total", "rest", "own", "share", "gain", "shorter")
+    shorter = known.select(F.col("run").alias("shorter"), F.col("p").alias("low"))
+    total = known.select(F.col("run").alias("context"), F.col("n").alias("total"))
+    placed = runs.join(shorter, "shorter").select("run", "context", "n", "low")
+    sums = placed.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("n").alias("kept")) \
+        .join(total, "context").withColumn("share", 1 - F.col("taken") / (F.col("total") + PRIOR))
+    own = (F.col("n") - DISCOUNT) / (F.col("total") + PRIOR) + F.col("share") * F.col("low")
+    placed = materialize(placed.join(sums, "context").withColumn("own", own), "placed")
+    gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("low"))) + F.max(F.col("total") - F.col("kept")) * F.log(F.max("share"))
+    stay = materialize(placed.groupBy("context").agg(F.max("total").alias("total"), F.max("share").alias("share"), gain.alias("gain"))
+                       .where(F.col("gain") >= DIVERGENCE), "contexts")
+    placed = placed.join(stay.select("context", "gain"), "context", "left")
+    added = placed.where("gain is not null").select("run", "n", F.log10(F.col("own") / F.col("low") / F.col("share")).alias("tree"))
+    return placed.select("run", "n", F.when(F.col("gain").isNull(), F.col("low")).otherwise(F.col("own")).alias("p")), \
+        added.unionByName(stay.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10("share").alias("tree")))
+
+
+def learn(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """The tree as what each run adds to a text's scores: run, n, known, base, tree. Also the number
+    of training tokens, and of distinct ones."""
+    runs = materialize(count_runs(docs), "runs")
+    words = runs.where("size = 1")
+    size, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    level = words.select("run", "n", ((F.col("n") + UNSEEN) / (size + UNSEEN * (distinct + 1))).alias("p"))
+    parts = [level.select("run", "n", F.lit(1).alias("known"), F.log10("p").alias("base"), F.log10("p").alias("tree"))]
+    for length in range(2, DEPTH + 2):
+        level, added = grow_level(runs.where(F.col("size") == length), level)
+        parts.append(added.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "tree"))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    tree = every.groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "tree")])
+    return materialize(tree, "tree"), size, distinct
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """Scores every whole text of ``docs`` (doc_id, text); rows where ``train`` holds are learnt from.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (the unigram model)
-    and score (the tree), both log10. A null text counts as empty and holds the end token alone.
-    All unknown words count as one.
+    and score (the tree), both log10. All unknown words count as one.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", (~F.coalesce(train, F.lit(False))).alias("held_out"))
-    runs = materialize(count_runs(docs), "runs")
-    words = materialize(runs.groupBy("word").agg(F.sum("n").alias("c")), "words")
-    size, distinct = words.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    base = ((F.col("c") + UNSEEN) / (size + UNSEEN * (distinct + 1))).alias("base")
-    pairs = runs.groupBy("pair", "word", F.col("before").alias("context")).agg(F.sum("n").alias("n")) \
-        .join(words.select("word", base, (F.col("c") > 0).cast("int").alias("known")), "word")
-    pairs = grow_level(pairs.select("pair", "context", "n", "base", "known", F.col("base").alias("shorter")))
-    triples = runs.select("run", "pair", "context", "n") \
-        .join(pairs.select("pair", "base", "known", F.col("p").alias("shorter")), "pair").drop("pair")
-    chances = materialize(grow_level(triples).select("run", "n", "known", F.log10("base").alias("base"),
-                                                     F.log10("p").alias("tree")), "chances")
-    common = chances.where(F.col("n") >= size * COMMON).where("n > 0").drop("n").toPandas().sort_values("run")
-    table, known, base, tree = (common[c].to_numpy() for c in ("run", "known", "base", "tree"))
+    tree, size, distinct = learn(docs)
+    common = tree.where(F.col("n") >= size * COMMON).drop("n").toPandas().sort_values("run")
+    table, *values = (common[c].to_numpy() for c in ("run", "known", "base", "tree"))
+    rare = tree.where(F.col("n") < size * COMMON).drop("n")
+    bits = bit_map(rare.select(F.col("run").alias("key")))
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
-            words, text, age = tokens(rows.column("text").to_pylist())
-            runs, _, _ = longest_runs(words, age)
-            at, hit = find(table, runs)
-            n, here, at = rows.num_rows, text[hit], at[hit]
-            offsets = np.searchsorted(text[~hit], np.arange(n + 1)).astype(np.int32)
+            text, runs, whole = word_runs(rows.column("text").to_pylist())
+            n = rows.num_rows
+            sums, left = np.zeros((3, n)), []
+            for keys, fit in zip(runs, whole):
+                at, hit = find(table, keys.view(np.int64))
+                hit &= fit
+                for total, value in zip(sums, values):
+                    total += np.bincount(text[hit], value[at[hit]], n)
+                other = np.flatnonzero(fit & ~hit & marked(bits, keys))
+                left.append((text[other], keys[other].view(np.int64)))
+            owner, keys = (np.concatenate(x) for x in zip(*left))
+            order = np.argsort(owner, kind="stable")
+            offsets = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), rows.column("held_out"), pa.array(np.bincount(text, minlength=n)),
-                *[pa.array(np.bincount(here, x[at], n).astype(float)) for x in (known, base, tree)],
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(runs[~hit]))],
+                rows.column("doc_id"), rows.column("held_out"), pa.array(np.bincount(text, minlength=n)), *map(pa.array, sums),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order]))],
                 ["doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare"])
 
-    scored = docs.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, known double, base double, "
-                                  "tree double, rare array<long>").withColumn("row", F.monotonically_increasing_id())
-    # The first of a text's rows carries what its common runs add up to.
-    parts = scored.select("row", F.struct("doc_id", "held_out", "n_tokens", "known", "base", "tree").alias("text"),
-                          F.posexplode_outer("rare").alias("at", "run")) \
-        .select("row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("text")).alias("text"),
-                F.col("at").isNotNull().alias("rare"), F.coalesce("run", "row").alias("run"))
-    met = parts.join(chances.drop("n"), "run", "left")
+    scored = materialize(docs.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, known double, base double, "
+                                              "tree double, rare array<long>")
+                         .withColumn("row", F.monotonically_increasing_id()), "scores")
+    more = scored.select("row", F.explode("rare").alias("run")).join(rare, "run") \
+        .groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "tree")])
 
     def total(name: str) -> Column:
-        return F.max(f"text.{name}") + F.coalesce(F.sum(F.when(F.col("rare"), F.col(name))), F.lit(0))
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
 
-    return met.groupBy("row").agg(
-        F.max("text.doc_id").alias("doc_id"), F.max("text.held_out").alias("held_out"), F.max("text.n_tokens").alias("n_tokens"),
-        total("known").cast("long").alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
-        total("base").alias("base_score"), total("tree").alias("score")).drop("row")
+    unseen = (F.col("n_tokens") - total("known")) * float(np.log10(UNSEEN / (size + UNSEEN * (distinct + 1))))
+    return scored.join(more, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", total("known").cast("long").alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
+        (total("base") + unseen).alias("base_score"), (total("tree") + unseen).alias("score"))
 
 
 def document_scores(spark, root: str) -> DataFrame:

@@ -204,11 +204,52 @@ def test_suffix_tree_base_is_exact_and_context_helps(docs, texts):
     words = {d: [*re.findall(r"[^ \t-\r]+", t.lower()), "\n"] for d, t in texts.items()}
     counts = Counter(w for d, ws in words.items() if d % 5 for w in ws)
     mass = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    by_hand = scores_by_hand(words, lambda d: d % 5)
     for r in rows:
         ws = words[r.doc_id]
         assert (r.n_tokens, r.n_known) == (len(ws), sum(counts[w] > 0 for w in ws))
         assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 0.1) / mass) for w in ws))
-        assert r.score < 0
+        assert r.score == pytest.approx(by_hand[r.doc_id])
+    assert suffix_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    for r in suffix_tree.score_texts(docs, F.lit(False)).collect():  # nothing to learn from
+        assert r.n_known == r.train_tokens == 0 and r.score == pytest.approx(r.base_score)
+
+
+def scores_by_hand(words, train):
+    """Log10 probability of each text after a plain tree of dictionaries."""
+    runs = Counter()
+    padded = {d: ["\n", *ws] for d, ws in words.items()}
+    for d, ws in padded.items():
+        if train(d):
+            runs.update(tuple(ws[i:i + k]) for k in range(1, suffix_tree.DEPTH + 2) for i in range(len(ws) - k + 1) if i + k > 1)
+    runs[("\n",)] = sum(bool(train(d)) for d in words)
+    size, distinct = (f(n for r, n in runs.items() if len(r) == 1) for f in (sum, lambda x: len(list(x))))
+    runs = {r: n for r, n in runs.items() if len(r) == 1 or n >= suffix_tree.LEAST}
+    after = {}
+    for r, n in runs.items():
+        if len(r) > 1:
+            after.setdefault(r[:-1], {})[r[-1]] = n
+    stays = {}
+
+    def chance(context, word):
+        if not context:
+            return (runs.get((word,), 0) + 0.1) / (size + 0.1 * (distinct + 1))
+        low = chance(context[1:], word)
+        if not stays.get(context):
+            return low
+        n, total = after[context].get(word, 0), runs[context] + suffix_tree.PRIOR
+        return max(n - suffix_tree.DISCOUNT, 0) / total + share(context) * low
+
+    def share(context):
+        return 1 - sum(n - suffix_tree.DISCOUNT for n in after[context].values()) / (runs[context] + suffix_tree.PRIOR)
+
+    for context in sorted(after, key=len):
+        stays[context] = True
+        gain = sum(n * np.log(chance(context, w) / chance(context[1:], w)) for w, n in after[context].items())
+        gain += (runs[context] - sum(after[context].values())) * np.log(share(context))
+        stays[context] = gain >= suffix_tree.DIVERGENCE
+    return {d: sum(np.log10(chance(tuple(ws[max(0, i - suffix_tree.DEPTH):i]), ws[i])) for i in range(1, len(ws)))
+            for d, ws in padded.items()}
 
 
 def test_suffix_tree_keeps_rare_contexts_in_a_large_corpus(spark):
