@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.frames import text_slices
-from candlewick.llm.frequent_keys import DEALT, bit_map, dealt_keys, marked, surviving_keys
+from candlewick.llm.frequent_keys import DEALT, dealt_keys, frequent_keys, marked
 from candlewick.llm.words import END, SPACE, U64, hash_spans, mix, word_spans
 from candlewick.session import materialize, ship_package
 
@@ -85,7 +85,7 @@ def sent_runs(docs: DataFrame, size: int, shorter: np.ndarray | None, parts: int
                 fit &= known[:-1] & known[1:]
             yield dealt_keys(runs.of(size)[fit], parts)
 
-    return docs.mapInArrow(run, DEALT).where("mass > 0")
+    return docs.mapInArrow(run, DEALT)
 
 
 def exact_counts(docs: DataFrame, maps: dict[int, np.ndarray], least: int) -> DataFrame:
@@ -124,8 +124,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     maps: dict = {}
     for size in range(1, LONGEST + 1):
-        sent = materialize(sent_runs(docs, size, maps.get(size - 1), parts), "runs")
-        maps[size] = bit_map(surviving_keys(sent, parts, least))
+        maps[size] = frequent_keys(sent_runs(docs, size, maps.get(size - 1), parts), least)
     return materialize(exact_counts(docs, maps, least), "phrases")
 
 

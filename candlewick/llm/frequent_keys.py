@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.words import U64
+from candlewick.session import new_work_dir, remove_own_folder
 
 MAP_BITS = 25       # a map has two to this power bits
 BUFFER = 1_000_000  # counts a summary takes in at once, at least
+KEY_BITS = 40        # leading bits of a key that are sent, in whole bytes
 DEALT = "part int, mass long, keys binary, n binary"
 
 
@@ -26,16 +28,29 @@ def marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> U64(6)] >> (at & U64(63))) & U64(1) == 1
 
 
+def shortened(keys: np.ndarray) -> bytes:
+    return np.ascontiguousarray((keys >> U64(64 - KEY_BITS)).view(np.uint8).reshape(-1, 8)[:, :KEY_BITS // 8]).tobytes()
+
+
+def restored(data: bytes) -> np.ndarray:
+    """The keys that ``shortened`` took, without their last bits."""
+    short = np.frombuffer(data, np.uint8).reshape(-1, KEY_BITS // 8)
+    keys = np.zeros((len(short), 8), np.uint8)
+    keys[:, :KEY_BITS // 8] = short
+    return keys.view(U64).ravel() << U64(64 - KEY_BITS)
+
+
 def dealt_keys(keys: np.ndarray, parts: int) -> pa.RecordBatch:
-    """A row of schema ``DEALT`` per part: the distinct keys and their counts, as 64-bit numbers in bytes."""
-    keys, n = np.unique(keys, return_counts=True)
-    part = keys % U64(parts)
+    """A row of schema ``DEALT`` per part: the distinct keys, shortened, and their counts as 32-bit numbers."""
+    keys, n = np.unique(keys >> U64(64 - KEY_BITS) << U64(64 - KEY_BITS), return_counts=True)
+    part = (keys >> U64(64 - KEY_BITS)) % U64(parts)
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(1, parts, dtype=U64))
     split = np.split(keys[order], cuts), np.split(n[order], cuts)
     return pa.RecordBatch.from_arrays(
         [pa.array(range(parts), pa.int32()), pa.array([int(x.sum()) for x in split[1]], pa.int64()),
-         *[pa.array([x.tobytes() for x in column], pa.binary()) for column in split]], ["part", "mass", "keys", "n"])
+         pa.array([shortened(x) for x in split[0]], pa.binary()),
+         pa.array([x.astype(np.uint32).tobytes() for x in split[1]], pa.binary())], ["part", "mass", "keys", "n"])
 
 
 class Summary:
@@ -83,7 +98,7 @@ def surviving_keys(sent: DataFrame, parts: int, least: int) -> DataFrame:
             for part, total, keys, n in zip(*(rows.column(c).to_pylist() for c in ("part", "total", "keys", "n"))):
                 if part not in held:
                     held[part] = Summary(total // least + 1)
-                held[part].add(np.frombuffer(keys, U64), np.frombuffer(n, np.int64))
+                held[part].add(restored(keys), np.frombuffer(n, np.uint32).astype(np.int64))
         for summary in held.values():
             yield pa.RecordBatch.from_arrays([pa.array(summary.at_least(least).view(np.int64))], ["key"])
 
@@ -98,3 +113,13 @@ def bit_map(keys: DataFrame) -> np.ndarray:
     bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
     bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return bits.view(U64)
+
+
+def frequent_keys(sent: DataFrame, least: int) -> np.ndarray:
+    """A map of the keys that may occur ``least`` times in ``sent`` (schema ``DEALT``)."""
+    spark = sent.sparkSession
+    path = new_work_dir(spark, "keys")
+    sent.where("mass > 0").write.parquet(path)  # read twice: for the parts' masses, then for their keys
+    bits = bit_map(surviving_keys(spark.read.parquet(path), int(spark.conf.get("spark.sql.shuffle.partitions")), least))
+    remove_own_folder(spark, path)
+    return bits

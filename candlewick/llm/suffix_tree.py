@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.frames import text_slices
-from candlewick.llm.frequent_keys import DEALT, bit_map, dealt_keys, marked, surviving_keys
+from candlewick.llm.frequent_keys import DEALT, bit_map, dealt_keys, frequent_keys, marked
 from candlewick.llm.words import END_WORD, U64, mix, tokens
 from candlewick.session import materialize, ship_package
 
@@ -81,7 +81,7 @@ def sent_runs(docs: DataFrame, sizes: range, pairs: np.ndarray | None, parts: in
                     keys.append(runs[size - 1][fit & whole[size - 1]])
             yield dealt_keys(np.concatenate(keys), parts)
 
-    return docs.mapInArrow(run, DEALT).where("mass > 0")
+    return docs.mapInArrow(run, DEALT)
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def count_runs(docs: DataFrame) -> DataFrame:
     Returns size, run, context (the run without its last word), shorter (without its first) and n.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = bit_map(surviving_keys(materialize(sent_runs(docs, range(2, 3), None, parts), "pairs"), parts, LEAST))
-    longer = bit_map(surviving_keys(materialize(sent_runs(docs, range(3, DEPTH + 2), pairs, parts), "runs"), parts, LEAST))
+    pairs = frequent_keys(sent_runs(docs, range(2, 3), None, parts), LEAST)
+    longer = frequent_keys(sent_runs(docs, range(3, DEPTH + 2), pairs, parts), LEAST)
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
