@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 BLOCK = 1024
 TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+MARKER = r"<\|(?=im_(?:start|end)\|>)"
 
 
 def longest_conversations(turns: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
     once. Rows without a turn number come first; a null role or text counts as empty. Of equal
     conversations the one with the smallest conv_id stays. Returns one row per turn, so that a
     conversation of any length is no task's burden: conv_id, turn, role, rendered. In order of
-    turn, role and text the rendered turns make up the conversation.
+    turn, role and text the rendered turns make up the conversation. Turn markers inside a role or text
+    get a space after their first character, so that no text can open or close a turn.
 
     Hashes of turns are combined by exclusive or and include the turn's number. Running values
     inside blocks of turns and totals of whole blocks give those of all prefixes.
@@ -49,7 +51,8 @@ def longest_conversations(turns: DataFrame) -> DataFrame:
         .select("a", "b", "n").distinct()
     kept = whole.groupBy("a", "b", "n").agg(F.min("conv_id").alias("conv_id")).join(inner, ["a", "b", "n"], "left_anti")
     return rows.join(kept.select("conv_id"), "conv_id", "left_semi") \
-        .select("conv_id", "turn", "role", F.format_string(TEMPLATE, "role", "text").alias("rendered"))
+        .select("conv_id", "turn", "role",
+                F.format_string(TEMPLATE, *[F.regexp_replace(c, MARKER, "< |") for c in ("role", "text")]).alias("rendered"))
 
 
 def rendered_conversations(spark, root: str) -> DataFrame:

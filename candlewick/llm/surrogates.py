@@ -19,7 +19,7 @@ from candlewick.session import materialize
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Don|Doña|г-н|г-жа|Κύριος|Κυρία"
 NAME = rf"(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}\p{{L}}+"
 CODES = "|".join([
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",       # e-mail address
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",    # e-mail address
     r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",                 # telephone number
     r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",                            # network address
     r"(?<![\p{L}\p{N}])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])",         # payment card
@@ -28,6 +28,7 @@ CODES = "|".join([
 ])
 TITLED = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{TITLES})\.? ){NAME}(?: {NAME})?"
 ENTITY = f"{CODES}|{TITLED}"
+# Repeated groups without an upper limit are possessive: the matcher would take stack space for each turn.
 LETTERS = [  # vowels and consonants of each script
     ("aeiouyáàâäãåæéèêëíìîïóòôöõøúùûü", "aeiou"), ("bcdfghjklmnpqrstvwxzñçß", "bcdfghklmnprstvz"),
     ("аеёиоуыэюя", "аеиоу"), ("бвгджзйклмнпрстфхцчшщъь", "бвгдзклмнпрст"),
@@ -42,30 +43,35 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     The second attempt changes a name's last letters too, and each later one adds a character,
     so a value never runs out of surrogates.
     """
-    noise = F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string"), F.lit(part)), 256)
-                       for part in ("a", "b")])
-
-    def number(i: Column) -> Column:
-        return F.conv(F.substring(noise, F.pmod(i, F.lit(42)) * 3 + 1, F.lit(3)), 16, 10).cast("int")
-
-    def pick(choices: str, i: Column) -> Column:
-        return F.substring(F.lit(choices), number(i) % len(choices) + 1, F.lit(1))
-
     token = value.rlike("^[0-9a-f]{32,}$")
     name = ~value.rlike("[0-9@]")
-    head = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0))
     tail = F.when(value.contains("@"), F.length(F.regexp_extract(value, r"\.[^.]*$", 0))).when(name & (attempt == 0), 2).otherwise(0)
-
-    def char(c: Column, i: Column) -> Column:
-        out = F.when((i < head) | (i >= F.length(value) - tail), c).when(token, pick("0123456789abcdef", i)) \
-            .when(c.rlike("[0-9]"), pick("0123456789", i))
-        for members, choices in LETTERS:
-            out = out.when(F.instr(F.lit(members), c) > 0, pick(choices, i))
-        return out.when(c.rlike(r"\p{L}"), pick(LETTERS[1][1], i)).otherwise(c)
-
-    address = F.array_join(F.transform(F.split(value, r"\."), lambda part, i: (number(i) % 254 + 1).cast("string")), ".")
-    same_length = F.when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), address) \
-        .otherwise(F.array_join(F.transform(F.split(value, ""), char), ""))
+    facts = F.struct(
+        F.concat(*[F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string"), F.lit(part)), 256)
+                   for part in ("a", "b")]).alias("noise"),
+        F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0)).alias("head"),
+        (F.length(value) - tail).alias("end"), token.alias("token"))
+
+    def same_length_with(fact: Column) -> Column:
+        def number(i: Column) -> Column:
+            return F.conv(F.substring(fact["noise"], F.pmod(i, F.lit(42)) * 3 + 1, F.lit(3)), 16, 10).cast("int")
+
+        def pick(choices: str, i: Column) -> Column:
+            return F.substring(F.lit(choices), number(i) % len(choices) + 1, F.lit(1))
+
+        def char(c: Column, i: Column) -> Column:
+            out = F.when((i < fact["head"]) | (i >= fact["end"]), c).when(fact["token"], pick("0123456789abcdef", i)) \
+                .when(c.rlike("[0-9]"), pick("0123456789", i))
+            for members, choices in LETTERS:
+                out = out.when(F.instr(F.lit(members), c) > 0, pick(choices, i))
+            return out.when(c.rlike(r"\p{L}"), pick(LETTERS[1][1], i)).otherwise(c)
+
+        address = F.array_join(F.transform(F.split(value, r"\."), lambda part, i: (number(i) % 254 + 1).cast("string")), ".")
+        return F.when(value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), address) \
+            .otherwise(F.array_join(F.transform(F.split(value, ""), char), ""))
+
+    # As the one element of an array, the facts are worked out once for all characters.
+    same_length = F.transform(F.array(facts), same_length_with)[0]
     spare = F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string"), F.lit("longer")), 256)
     letters = F.coalesce(*[F.when(value.rlike(script), F.translate(spare, "0123456789abcdef", choices))
                            for script, choices in LONGER])
@@ -103,7 +109,7 @@ def entity_pattern(found: Column) -> Column:
     forms = F.array_distinct(F.concat(parts, F.transform(parts, F.upper), F.transform(parts, F.initcap)))
     part = F.concat(F.lit("(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
     return F.when(F.size(names) == 0, F.lit(CODES)).otherwise(
-        F.concat(F.lit(CODES + r"|(?=\p{Lu})(?<!\p{L})"), part, F.lit("(?: "), part, F.lit(")*")))
+        F.concat(F.lit(CODES + r"|(?=\p{Lu})(?<!\p{L})"), part, F.lit("(?: "), part, F.lit(")*+")))
 
 
 def replace_entities(docs: DataFrame, key: str = "candlewick", text: str = "text") -> DataFrame:
@@ -145,5 +151,6 @@ def document_surrogates(spark, root: str) -> DataFrame:
 
 def private_documents(spark, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with surrogates in place of personal data; n_chars follows the text."""
-    out = replace_entities(docs).drop("n_replaced")
+    held = docs.withColumnRenamed("n_replaced", "_n_replaced")
+    out = replace_entities(held).drop("n_replaced").withColumnRenamed("_n_replaced", "n_replaced")
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
