@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import bars_to_json, json_bar_struct, normalize_ticker
+from candlewick.functions.columns import bars_to_json, finite_or_null, normalize_ticker
+
+PRICES = ["open", "high", "low", "close"]
+BAR_FIELDS = ["time", *PRICES, "volume", "ticker"]
+BUCKETS = 16  # tasks that share the requests for one ticker and day
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -20,25 +24,42 @@ def accepted(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("status") == "accepted").drop("status")
 
 
-def bars_so_far(requests: DataFrame, minutes: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each request with its ticker's bars of the request's day up to the request time.
+def day_bars(minutes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Each ticker's bars of each day in one array, once for every bucket of requests.
 
-    An equi-join on ``(ticker, day)`` then a time filter: both sides hash on the pair, so a
-    busy ticker spreads over its days, and a day of one ticker is a few hundred minutes.
+    A day of one ticker is a few hundred minutes, so the arrays are small however many requests
+    ask for them.
     """
-    r = requests.withColumn("_day", F.to_date("requested_at"))
-    b = minutes.withColumn("_day", F.to_date("time")).withColumnRenamed("ticker", "_bt")
-    cond = ((r["ticker"] == b["_bt"]) & (r["_day"] == b["_day"])
-            & (b["time"] <= r["requested_at"]))
-    return r.join(b, cond, how).drop("_day", "_bt")
+    days = minutes.groupBy(F.col("ticker"), F.to_date("time").alias("_day")) \
+        .agg(F.sort_array(F.collect_list(F.struct(*BAR_FIELDS))).alias("_bars"))
+    return days.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+
+
+def with_bars_so_far(requests: DataFrame, minutes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """``requests`` with ``_bars``: their ticker's bars of the day up to the request time, maybe none.
+
+    Requests join the day's array, not its bars, and are dealt to buckets by their id: a ticker that
+    everyone asks for at the open is spread over ``buckets`` tasks. There is no aggregation by
+    request, so the same plan answers a stream of requests.
+    """
+    r = requests.withColumn("_day", F.to_date("requested_at")) \
+        .withColumn("_bucket", F.pmod(F.xxhash64("request_id"), F.lit(buckets)).cast("int"))
+    j = r.join(day_bars(minutes, buckets), ["ticker", "_day", "_bucket"], "left")
+    so_far = F.filter(F.coalesce("_bars", F.array()), lambda b: b["time"] <= F.col("requested_at"))
+    return j.withColumn("_bars", so_far).drop("_day", "_bucket")
+
+
+def bars_so_far(requests: DataFrame, minutes: DataFrame) -> DataFrame:
+    """One row per request and bar of its ticker and day up to the request time."""
+    j = with_bars_so_far(requests, minutes).select(*requests.columns, F.explode("_bars").alias("_b"))
+    return j.select(*requests.columns, *[F.col(f"_b.{c}") for c in BAR_FIELDS if c != "ticker"])
 
 
 def request_messages(requests: DataFrame, minutes: DataFrame) -> DataFrame:
     """One message per accepted request: a JSON array of its bars so far (``[]`` if none).
 
-    Requests are kept whole (left join); a repeated request gets its own message.
+    A repeated request gets its own message. ``requests`` may be a stream.
     """
-    j = bars_so_far(requests, minutes, how="left")
-    bar = F.when(F.col("time").isNotNull(), json_bar_struct())
-    g = j.groupBy("request_id", "ticker").agg(F.sort_array(F.collect_list(bar)).alias("_bars"))
-    return g.select("request_id", "ticker", bars_to_json(F.col("_bars")).alias("payload"))
+    bars = F.transform("_bars", lambda b: F.struct(*[
+        (finite_or_null(b[c]) if c in PRICES else b[c]).alias(c) for c in BAR_FIELDS]))
+    return with_bars_so_far(requests, minutes).select("request_id", "ticker", bars_to_json(bars).alias("payload"))

@@ -13,9 +13,11 @@ from candlewick.operators import requests as R
 from candlewick.operators import universe as U
 from candlewick.operators.features import dashboard_rows
 from candlewick.plans.daily import DEFAULT_GROUP
-from candlewick.session import new_work_dir
+from candlewick.session import new_work_dir, path_exists
 from candlewick.sources import tables
 from candlewick.sources.sinks import publish_messages, read_messages
+from candlewick.streaming import jobs as S
+from candlewick.streaming.source import backlog_stream, topic_stream
 
 DEFAULT_DAY = "2024-12-20"
 DEFAULT_AS_OF = "2024-12-20 14:00:00"
@@ -95,3 +97,24 @@ def intraday_refresh(spark: SparkSession, root: str, topic_dir: str | None = Non
     out = f"{topic_dir or new_work_dir(spark, 'quote-topic')}/run={uuid.uuid4().hex}"
     publish_messages(messages, out, keep=["request_id", "ticker"])
     return read_messages(spark, out).select("request_id", "ticker", F.col("value").alias("payload"))
+
+
+def live_refresh_stats(spark: SparkSession, root: str, work_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """The intraday job from end to end: answers requests as they arrive and keeps statistics of the topic.
+
+    One stream reads the requests in ``batches`` and publishes each one's bars of the day so far to the
+    topic, another sets rejected requests aside, and a third follows the topic. With a ``work_dir``
+    used before, all go on from their checkpoints. Returns the latest mean price, total volume and
+    number of bars per ticker.
+    """
+    work = work_dir or new_work_dir(spark, "live-refresh")
+    inbox, topic, log = (S.subdir(work, d) for d in ("requests", "topic", "stats"))
+    requests = tables.refresh_requests(spark, root)
+    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(inbox) \
+        if path_exists(spark, inbox) else backlog_stream(requests, inbox, "request_id", batches)
+    answers = S.start_answers(stream, minute_bars(spark, root), topic, S.subdir(work, "_ck_answers"), available_now=True)
+    rejected = S.start_rejections(stream, S.subdir(work, "rejected"), S.subdir(work, "_ck_rejected"), available_now=True)
+    S.run_to_end(answers)
+    S.run_to_end(rejected)
+    S.run_to_end(S.start_speed_layer(topic_stream(spark, topic, 2), log, S.subdir(work, "_ck_stats"), available_now=True))
+    return S.current_stats(spark.read.parquet(log)).select("ticker", "avg_price", "total_volume", "ticks")

@@ -31,3 +31,9 @@ def test_scan_pushes_filters_and_prunes_columns(spark, data_root):
     assert "PushedFilters: [IsNotNull(time), IsNotNull(close), GreaterThan(close,0.0)" in plan
     req = plan_text(intraday.minute_bars_for_day(spark, os.path.join(data_root, "sf0.01")))
     assert "GreaterThanOrEqual(time," in req and "LessThan(time," in req
+
+
+@pytest.mark.parametrize("job", [feed.decoded_records, feed.feed_lateness, feed.feed_lateness_quantiles, feed.daily_bars_from_ticks])
+def test_each_payload_is_parsed_once(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1

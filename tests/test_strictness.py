@@ -6,7 +6,7 @@ All payloads and tables are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.functions.json import parse
+from candlewick.functions.json import parse_into
 from candlewick.operators.universe import in_universe
 from candlewick.plans import modeling, refresh, training
 from candlewick.sources import tables
@@ -19,7 +19,7 @@ from tests.util import bars_df
     ('{"a":1} junk', False), ("[] x", False), ("1,2", False), ("1} {", False), ("1] [2", False), ("", False)])
 def test_only_a_single_complete_value_is_json(spark, payload, good):
     df = spark.createDataFrame([(payload,)], "p string")
-    assert df.select(parse(F.col("p")).isNotNull()).first()[0] is good
+    assert parse_into(df, "p", "v").select(F.col("v").isNotNull()).first()[0] is good
 
 
 def test_missing_feature_columns_are_named(spark, scratch):
