@@ -36,11 +36,11 @@ def check_model_columns(df: DataFrame, required=None) -> None:
         raise MissingColumnsError("feature table is missing model columns: " + ", ".join(missing))
 
 
-def model_inputs(features: DataFrame) -> DataFrame:
-    """``ticker, time, features`` (the 25 model features as doubles, in order) and targets."""
+def model_inputs(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``ticker, time, features`` (the 25 model features as doubles, in order), targets and columns to ``keep``."""
     check_model_columns(features)
     vec = F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES])
-    return features.select("ticker", "time", vec.alias("features"), *TARGETS)
+    return features.select("ticker", "time", vec.alias("features"), *TARGETS, *keep)
 
 
 # --- scalers -----------------------------------------------------------------------------------

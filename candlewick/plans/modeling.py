@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import add_trading_days
 from candlewick.operators import models as M
+from candlewick.operators import walkforward
 from candlewick.operators.bars import FINE_TUNE_MIN_ROWS
 from candlewick.operators.features import latest_per_ticker
 from candlewick.plans import refresh
@@ -280,6 +281,22 @@ def fold_rmse_pooled(spark: SparkSession, root: str, k: int = 5, **params) -> Da
     return per_fold.withColumn("mean_rmse", F.avg("rmse").over(Window.partitionBy(F.lit(1))))
 
 
+def walk_forward_evaluation(spark: SparkSession, root: str, k: int = 5, **params) -> DataFrame:
+    """Honest test of a pooled next-day model: each of ``k`` time folds trains from scratch on earlier samples.
+
+    Windows end with the row that is forecast from, as in forecasting. Scaler bounds and model of a fold
+    depend on its training samples alone.
+    """
+    rows = materialize(M.model_inputs(_features(spark, root, **params), keep=("close",)), "model-inputs")
+    windows = M.sequences(rows.select("ticker", "time", F.col("features").alias("x"), F.col("target_close_t1").alias("y"), "close"), gap=0)
+    places = materialize(M.global_positions(windows.select("ticker", "time")), "sample-positions")
+    n = places.count()
+    if n <= k:
+        raise ValueError(f"{n} samples are too few for {k} folds")
+    blocks = places.select("ticker", "time", walkforward.block_at(F.col("position"), n, k).alias("block"))
+    return walkforward.evaluate(windows.join(blocks, ["ticker", "time"]), k)
+
+
 def fine_tune_sequences(spark: SparkSession, root: str, **params) -> DataFrame:
     """Per ticker and horizon samples scaled with the ticker's own bounds (100+ rows)."""
     inputs = M.model_inputs(_features(spark, root, **params))
