@@ -109,7 +109,7 @@ def bit_map(keys: DataFrame) -> np.ndarray:
     """A map of ``2 ** MAP_BITS`` bits in which those of ``keys`` are set."""
     at = F.shiftrightunsigned("key", 64 - MAP_BITS)
     found = keys.groupBy(F.shiftright(at, 6).alias("at")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")).alias("bits")).toArrow().to_pandas()
     bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
     bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return bits.view(U64)

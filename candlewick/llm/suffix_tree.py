@@ -162,7 +162,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", (~F.coalesce(train, F.lit(False))).alias("held_out"))
     tree, size, distinct = learn(docs)
-    common = tree.where(F.col("n") >= size * COMMON).drop("n").toPandas().sort_values("run")
+    common = tree.where(F.col("n") >= size * COMMON).drop("n").toArrow().to_pandas().sort_values("run")
     table, *values = (common[c].to_numpy() for c in ("run", "known", "base", "tree"))
     rare = tree.where(F.col("n") < size * COMMON).drop("n")
     bits = bit_map(rare.select(F.col("run").alias("key")))
