@@ -11,6 +11,8 @@ samples (``training_sequences``, ``fine_tune_sequences``) build the arrays.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -45,17 +47,18 @@ def model_inputs(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 # --- scalers -----------------------------------------------------------------------------------
 
+def _bound_aggregates() -> list[Column]:
+    values = [*[F.col("features")[p] for p in range(N_FEATURES)], F.col("target_close_t1")]
+    return [f(v).alias(f"{name}{p}") for p, v in enumerate(values) for name, f in (("lo", F.min), ("hi", F.max))]
+
+
 def pooled_bounds(inputs: DataFrame) -> DataFrame:
     """Min and max of each feature (positions 0..24) and of ``target_close_t1`` (25).
 
     One global aggregate with map-side partial aggregation; the result has 26 rows.
     """
-    aggs = []
-    for p in range(N_FEATURES):
-        aggs += [F.min(F.col("features")[p]).alias(f"lo{p}"), F.max(F.col("features")[p]).alias(f"hi{p}")]
-    aggs += [F.min("target_close_t1").alias(f"lo{N_FEATURES}"), F.max("target_close_t1").alias(f"hi{N_FEATURES}")]
     names = MODEL_FEATURES + ["target_close_t1"]
-    row = inputs.agg(*aggs)
+    row = inputs.agg(*_bound_aggregates())
     entries = F.array(*[F.struct(F.lit(p).cast("int").alias("position"), F.lit(n).alias("name"),
                                  F.col(f"lo{p}").alias("min_value"), F.col(f"hi{p}").alias("max_value"))
                         for p, n in enumerate(names)])
@@ -70,6 +73,25 @@ def bounds_arrays(bounds: DataFrame) -> tuple[list[float], list[float], float, f
     return lo[:N_FEATURES], hi[:N_FEATURES], lo[N_FEATURES], hi[N_FEATURES]
 
 
+def bounds_before(inputs: DataFrame, cuts: list[tuple]) -> list[tuple]:
+    """For each of the ascending ``cuts`` (time, ticker): the bounds of all rows before it.
+
+    Rows between two cuts are summarised once and the bounds run over these few summaries, so one
+    pass over the data serves all cuts. Each result has the shape of :func:`bounds_arrays`.
+    """
+    later = [(F.col("time") > t) | ((F.col("time") == t) & (F.col("ticker") >= ticker)) for t, ticker in
+             ((F.lit(time).cast("timestamp_ntz"), ticker) for time, ticker in cuts)]
+    block = functools.reduce(lambda a, b: a + b, [c.cast("int") for c in later])
+    found = {r["block"]: r for r in inputs.groupBy(block.alias("block")).agg(*_bound_aggregates()).collect()}
+    out, lo, hi = [], np.full(N_FEATURES + 1, np.inf), np.full(N_FEATURES + 1, -np.inf)
+    for i in range(len(cuts)):
+        if i in found:
+            lo = np.minimum(lo, [found[i][f"lo{p}"] for p in range(N_FEATURES + 1)])
+            hi = np.maximum(hi, [found[i][f"hi{p}"] for p in range(N_FEATURES + 1)])
+        out.append((lo[:-1].tolist(), hi[:-1].tolist(), float(lo[-1]), float(hi[-1])))
+    return out
+
+
 def _lit_array(values) -> Column:
     return F.array(*[F.lit(None if v is None else float(v)).cast("double") for v in values])
 
@@ -90,7 +112,11 @@ def unscale_value(y: Column, lo: Column, hi: Column) -> Column:
 
 def scale_pooled(inputs: DataFrame, bounds: DataFrame) -> DataFrame:
     """Scale every row's features and next-day target with the pooled bounds."""
-    lo, hi, ylo, yhi = bounds_arrays(bounds)
+    return scale_rows(inputs, *bounds_arrays(bounds))
+
+
+def scale_rows(inputs: DataFrame, lo: list[float], hi: list[float], ylo: float, yhi: float) -> DataFrame:
+    """Scale every row's features and next-day target with the given bounds."""
     return inputs.select("ticker", "time",
                          scale_with(F.col("features"), _lit_array(lo), _lit_array(hi)).alias("x"),
                          scale_value(F.col("target_close_t1"), F.lit(ylo), F.lit(yhi)).alias("y"))

@@ -75,18 +75,23 @@ def training_sequences(spark: SparkSession, root: str, gap: int = 1, **params) -
     return samples
 
 
-def _sample_keys(scaled: DataFrame) -> DataFrame:
-    """(ticker, time) of the rows that have a full window before them."""
+def _sample_keys(scaled: DataFrame, gap: int = 1) -> DataFrame:
+    """The rows that label a sample: those with a full window that ends ``gap`` rows earlier."""
     idx = F.row_number().over(M.series_window()) - 1
-    return scaled.withColumn("_i", idx).filter(F.col("_i") >= M.STEPS).drop("_i")
+    return scaled.withColumn("_i", idx).filter(F.col("_i") >= M.STEPS + gap - 1).drop("_i")
 
 
-def _folds(samples: DataFrame, k: int = 5) -> DataFrame:
+def _positions(samples: DataFrame) -> tuple[DataFrame, int]:
+    """The samples' places in time order, and their number."""
     positioned = materialize(M.global_positions(samples.select("ticker", "time")), "sample-positions")
     n = positioned.count()
     if n == 0:
         raise ValueError("no training samples")
-    return M.assign_folds(positioned, n, k)
+    return positioned, n
+
+
+def _folds(samples: DataFrame, k: int = 5) -> DataFrame:
+    return M.assign_folds(*_positions(samples), k)
 
 
 def time_series_folds(spark: SparkSession, root: str, k: int = 5, **params) -> DataFrame:

@@ -27,6 +27,8 @@ def test_samples_stay_within_a_ticker():
     samples = Samples(rows, steps=2)
     assert samples.y.tolist() == [2, 6]
     assert samples.windows(np.array([1, 0])).tolist() == [[4, 5], [0, 1]]
+    aligned = Samples(rows, steps=2, gap=0)
+    assert aligned.y.tolist() == [1, 2, 5, 6] and aligned.windows(np.array([0, 2])).tolist() == [[0, 1], [4, 5]]
 
 
 def test_trained_models_reach_the_forecasts(spark, market, scratch):
@@ -74,3 +76,50 @@ def test_cross_validation_reports_every_fold(spark, market):
     folds = training.cross_validate_pooled(spark, market, k=2, epochs=1, **days).collect()
     assert [r.fold for r in folds] == [0, 1] and all(r.samples > 0 for r in folds)
     assert folds[0].mean_rmse == pytest.approx(sum(r.rmse for r in folds) / 2)
+
+
+def test_folds_stop_early_and_keep_their_best_epoch(spark, market, monkeypatch):
+    days, losses = dict(group="ALLSHARE", start="2020-01-01", as_of="2020-12-31"), []
+    fit = training.TR.fit
+
+    def watched(rows, *args, **kwargs):
+        w, history = fit(rows, *args, **kwargs)
+        sse, n = training.TR.squared_error(rows, w, "validation")
+        losses.append((sse / n, [r["val_loss"] for r in history]))
+        return w, history
+
+    monkeypatch.setattr(training.TR, "fit", watched)
+    folds = training.cross_validate_pooled(spark, market, k=2, epochs=12, patience=1, lr=0.05, **days).collect()
+    assert all(best == pytest.approx(min(seen)) for best, seen in losses)
+    assert all(r.epochs_run == len(seen) for r, (_, seen) in zip(folds, losses)) and min(r.epochs_run for r in folds) < 12
+
+
+def test_isolated_folds_learn_nothing_from_later_rows(spark, market, monkeypatch):
+    """Every row from the first validation block on is changed: that fold's scaler and weights stay."""
+    inputs = modeling._inputs(spark, market, group="ALLSHARE", start="2020-01-01", as_of="2020-12-31")
+    start = training.isolated_folds(inputs, 2)[0][0].where("role = 'validation'").agg({"time": "min"}).first()[0]
+    later = training.F.col("time") > start
+    changed = inputs.withColumn("features", training.F.transform("features", lambda v: training.F.when(later, v * 9 + 1).otherwise(v))) \
+        .withColumn("target_close_t1", training.F.when(later, 999.0).otherwise(training.F.col("target_close_t1")))
+    fits, fit = [], training.TR.fit
+    monkeypatch.setattr(training.TR, "fit", lambda *a, **k: fits.append(fit(*a, **k)) or fits[-1])
+    net = training._net("linear", None)
+    errors = [training._cross_validate_apart(rows, 2, 2, 1e-3, 32, 7, net, 5, 1) for rows in (inputs, changed)]
+    assert np.array_equal(fits[0][0], fits[2][0]) and not np.array_equal(fits[1][0], fits[3][0])
+    assert errors[0][0][2] < errors[1][0][2]
+    before = [b for _, b in training.isolated_folds(inputs, 2)]
+    after = [b for _, b in training.isolated_folds(changed, 2)]
+    assert before[0] == after[0] and before[1] != after[1]
+    rows = inputs.where(training.F.col("time") < start).toPandas()
+    low = np.stack(rows["features"]).min(axis=0)
+    assert np.all(np.array(before[0][0]) <= low)
+
+
+def test_older_models_do_not_step_in_for_failed_ones(spark, market, scratch, monkeypatch):
+    days, registry = dict(group="ALLSHARE", start="2020-01-01", as_of="2020-12-31"), scratch + "/registry"
+    training.retrain_and_forecast(spark, market, registry_dir=registry, pooled_epochs=1, epochs=1, **days)
+    assert tables.forecast_models(spark, registry).count() == 7
+    monkeypatch.setattr(training, "fine_tune_models", lambda *a, **k: None)
+    found = training.retrain_and_forecast(spark, market, registry_dir=registry, pooled_epochs=1, epochs=1, **days).collect()
+    assert len(found) == 2 and all(r.pred_target_close_t1 is None for r in found)
+    assert tables.forecast_models(spark, registry).count() == 8
