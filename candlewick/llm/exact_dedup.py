@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.frames import without_dropped
+
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -43,6 +45,8 @@ def document_copies(spark, root: str) -> DataFrame:
 
 
 def unique_documents(spark, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without exact copies."""
-    copies = exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each text: the one that :func:`exact_copies` keeps.
+
+    Rows may share a doc_id or have none. Null and empty texts count as one text.
+    """
+    return without_dropped(docs, exact_copies)

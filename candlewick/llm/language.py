@@ -13,13 +13,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import text_slices
+from candlewick.llm.frames import text_slices, with_plain_names
 from candlewick.session import ship_package
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 WINDOW = 128
 SAMPLE_PER_LANGUAGE = 300
+PASSAGE = 20_000  # characters learnt from one document
 FOLDS, HELD_OUT = 4, 2
 MAJORITY = 0.5  # mean probability from which a text counts as written in the predicted language
 
@@ -38,7 +39,10 @@ class ByteTagger:
     def __init__(self, languages: list[str], units: int = 8, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.languages, self.units = languages, units
-        scaled = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
+
+        def scaled(*shape: int) -> np.ndarray:
+            return rng.normal(0, 0.3, shape).astype(np.float32)
+
         self.weights = {"out": scaled(len(languages), 2 * units), "bias": np.zeros((len(languages), 1), np.float32)}
         for way in ("ahead", "back"):
             self.weights["in_" + way] = scaled(3 * units, 256)
@@ -148,15 +152,18 @@ def train_tagger(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> By
     """Fits the tagger on about ``per_language`` labelled documents of each language.
 
     Documents are drawn by a hash of their id at a rate that follows from the language's count,
-    so what the driver holds does not grow with the corpus.
+    and give a passage of at most ``PASSAGE`` characters from anywhere in their text, so what the
+    driver holds does not grow with the corpus. Rows without an id teach nothing.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = docs.na.drop(subset=["doc_id", "lang", "text"])
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007.0
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1)
+    passage = F.substr("text", start.cast("int") + 1, F.lit(PASSAGE))
     rate = F.lit(0.0)
     for language, n in counts.items():
         rate = F.when(F.col("lang") == language, per_language / n).otherwise(rate)
-    rows = known.where(drawn < rate).select("doc_id", "text", "lang").collect() if counts else []
+    rows = known.where(drawn < rate).select("doc_id", passage.alias("text"), "lang").collect() if counts else []
     rows.sort(key=lambda r: r["doc_id"])
     tagger = ByteTagger(sorted({r["lang"] for r in rows}))
     return tagger.fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else tagger
@@ -198,6 +205,6 @@ def determined_documents(spark, docs: DataFrame, root: str) -> DataFrame:
     tagger = train_tagger(docs.where(~held_out(F.col("doc_id"))))
     if not tagger.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, tagger).where(F.col("lang_pred") != UNDETERMINED) \
+    found = identify_language(with_plain_names(docs, "text", "lang"), tagger).where(F.col("lang_pred") != UNDETERMINED) \
         .where(F.col("lang").isNotNull() | (F.col("score") >= MAJORITY))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score").toDF(*docs.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import text_slices
+from candlewick.llm.frames import text_slices, without_dropped
 from candlewick.llm.links import components
 from candlewick.llm.words import END_WORD, U64, mix, tokens
 from candlewick.session import materialize, ship_package
@@ -312,6 +312,8 @@ def document_near_duplicates(spark, root: str) -> DataFrame:
 
 
 def distinct_documents(spark, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group.
+
+    Rows may share a doc_id or have none. Texts without words belong to no group and stay.
+    """
+    return without_dropped(docs, near_duplicates)

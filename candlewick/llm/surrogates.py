@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.frames import with_plain_names
 from candlewick.session import materialize
 
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Don|Doña|г-н|г-жа|Κύριος|Κυρία"
@@ -151,6 +152,5 @@ def document_surrogates(spark, root: str) -> DataFrame:
 
 def private_documents(spark, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with surrogates in place of personal data; n_chars follows the text."""
-    held = docs.withColumnRenamed("n_replaced", "_n_replaced")
-    out = replace_entities(held).drop("n_replaced").withColumnRenamed("_n_replaced", "n_replaced")
+    out = replace_entities(with_plain_names(docs, "text")).drop("n_replaced").toDF(*docs.columns)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
