@@ -3,9 +3,9 @@
 Windows of 30 feature rows are the model input. Materialising them multiplies the data by 30
 (750 doubles a sample), so scoring never does: a linear model's prediction over rows
 ``i-29..i`` is ``b + sum_r w_r . s_{i-29+r}``, where ``w_r`` is the block of 25 weights for
-window row ``r``. Each feature row computes its 30 block dot products once (an Arrow-batched
-NumPy step), and the prediction is a sum of 30 ``lag`` values over the per-ticker window, one
-``Window`` operator on the existing ticker partitioning. Only the jobs whose output *is* the
+window row ``r``. Each feature row computes its 30 block dot products once, in NumPy, and the
+prediction is a sum over 30 of them: inside the ticker's task where tickers have models of their
+own, and by ``lag`` over the per-ticker window for the pooled model. Only the jobs whose output *is* the
 samples (``training_sequences``, ``fine_tune_sequences``) build the arrays.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.session import ship_package
 from candlewick.sources.schemas import HORIZONS, MODEL_FEATURES, TARGETS
 
 STEPS = 30
@@ -188,44 +189,39 @@ def assign_folds(positioned: DataFrame, n: int, k: int = 5) -> DataFrame:
 
 # --- linear scoring ------------------------------------------------------------------------
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _block_dots(x: pd.Series, w: pd.Series, lo: pd.Series, hi: pd.Series) -> pd.Series:
-    """Per row: the 30 dot products ``w_r . scale(x)``; rows without a model give NULL.
+def score_windows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """What each ticker's models predict from the 30 rows that end with each of its rows.
 
-    Vectorised over the Arrow batch: rows with a model are stacked and multiplied with one
-    ``einsum`` (each row may carry its own model's weights and scaler bounds).
+    ``rows`` has ticker, time, features and columns to keep; ``models`` are registry rows. Returns a
+    row per row and model with horizon and prediction in price units, NULL without 30 rows. Rows
+    and models of a ticker meet in one task, so weights travel once a ticker and not with each row.
     """
-    n = len(x)
-    has_scaler = lo.notna() & hi.notna()
-    ok = np.array([xi is not None and wi is not None and len(wi) == N_WEIGHTS
-                   for xi, wi in zip(x, w)], dtype=bool)
-    out = np.full(n, None, dtype=object)
-    if not ok.any():
-        return pd.Series(out, dtype=object)
-    idx = np.flatnonzero(ok)
-    xv = np.stack([np.asarray(x.iloc[i], dtype="float64") for i in idx])
-    wv = np.stack([np.asarray(w.iloc[i], dtype="float64")[:-1] for i in idx]).reshape(len(idx), STEPS, N_FEATURES)
-    scaled = has_scaler.to_numpy()[idx]
-    if scaled.any():
-        sidx = np.flatnonzero(scaled)
-        lv = np.stack([np.asarray(lo.iloc[idx[i]], dtype="float64") for i in sidx])
-        rng = np.stack([np.asarray(hi.iloc[idx[i]], dtype="float64") for i in sidx]) - lv
-        xv[sidx] = (xv[sidx] - lv) / np.where(rng == 0.0, 1.0, rng)
-    dots = np.einsum("nrf,nf->nr", wv, xv)
-    for j, i in enumerate(idx):
-        out[i] = dots[j]
-    return pd.Series(out, dtype=object)
-
-
-def block_dots(x: Column, weights: Column, x_min: Column | None = None, x_max: Column | None = None) -> Column:
-    """Array of 30 block dot products of a feature row with a linear model's weights,
-    after scaling with ``x_min``/``x_max`` when given."""
-    none = F.lit(None).cast("array<double>")
-    return _block_dots(x, weights, x_min if x_min is not None else none, x_max if x_max is not None else none)
+    ship_package(rows.sparkSession)
+    kept = rows.drop("features")
+    names = [*kept.columns, "horizon", "prediction"]
+
+    def score(history: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if history.empty or known.empty:
+            return pd.DataFrame(columns=names)
+        history = history.sort_values("time", ignore_index=True)
+        x, n, out = np.stack(history["features"].to_list()).astype("float64"), len(history), []
+        for model in known.itertuples():
+            lo, width = np.asarray(model.x_min), np.asarray(model.x_max) - np.asarray(model.x_min)
+            dots = ((x - lo) / np.where(width == 0, 1.0, width)) @ np.asarray(model.weights)[:-1].reshape(STEPS, -1).T
+            scaled = np.full(n, np.nan)
+            if n >= STEPS:
+                scaled[STEPS - 1:] = model.weights[-1] + sum(dots[r:n - STEPS + 1 + r, r] for r in range(STEPS))
+            price = unscale_value(scaled, model.y_min, model.y_max)
+            out.append(history.drop(columns="features").assign(horizon=model.horizon, prediction=price))
+        return pd.concat(out)[names]
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("horizon", T.IntegerType()), T.StructField("prediction", T.DoubleType())])
+    needed = models.select("ticker", "horizon", "weights", "x_min", "x_max", "y_min", "y_max").filter(F.col("ticker").isNotNull())
+    return rows.groupBy("ticker").cogroup(needed.groupBy("ticker")).applyInPandas(score, schema)
 
 
 def pooled_block_dots(x: Column, weights) -> Column:
-    """:func:`block_dots` of already scaled rows with one model, which travels once per task."""
+    """The 30 dot products of each scaled row with the blocks of one model's weights, which travel once per task."""
     blocks = np.asarray(weights[:-1], dtype="float64").reshape(STEPS, N_FEATURES).T
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))

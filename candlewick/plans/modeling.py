@@ -143,15 +143,6 @@ def model_registry_check(spark: SparkSession, root: str) -> DataFrame:
     return M.registry_problem(tables.forecast_models(spark, root))
 
 
-def _score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Join feature rows to their ticker's models and add each row's block dot products."""
-    m = models.select("ticker", "horizon", "weights", "x_min", "x_max", "y_min", "y_max")
-    j = rows.join(m, "ticker")
-    return (j.withColumn("_dots", M.block_dots(F.col("features"), F.col("weights"), F.col("x_min"), F.col("x_max")))
-             .withColumn("_b", F.col("weights")[M.N_WEIGHTS - 1])
-             .drop("weights", "x_min", "x_max"))
-
-
 def latest_rows(features: DataFrame, steps: int = M.STEPS) -> DataFrame:
     """Each ticker's last ``steps`` feature rows (tickers with fewer are dropped), with
     ``_r`` = 1 on the latest. A per-ticker top-k: Spark plans it as ``WindowGroupLimit``."""
@@ -164,11 +155,8 @@ def latest_rows(features: DataFrame, steps: int = M.STEPS) -> DataFrame:
 
 def forecast_long(last: DataFrame, models: DataFrame) -> DataFrame:
     """Per ticker and horizon with a model: prediction at the anchor and its date."""
-    scored = _score_rows(last, models)
-    pred = M.window_prediction("_dots", F.col("_b"), keys=("ticker", "horizon"))
-    scored = scored.withColumn("_p", pred).filter(F.col("_r") == 1)
-    return scored.select("ticker", "time", "close", "horizon",
-                         M.unscale_value(F.col("_p"), F.col("y_min"), F.col("y_max")).alias("pred"),
+    scored = M.score_windows(last.select("ticker", "time", "close", "features", "_r"), models).filter(F.col("_r") == 1)
+    return scored.select("ticker", "time", "close", "horizon", F.col("prediction").alias("pred"),
                          add_trading_days(F.col("time"), F.col("horizon")).alias("pred_time"))
 
 
@@ -238,15 +226,11 @@ def forecast_errors(spark: SparkSession, root: str, **params) -> DataFrame:
 def backtest_linear_models(spark: SparkSession, root: str, **params) -> DataFrame:
     """Error of each ticker's registered model over every 30-row window of its history."""
     inputs = M.model_inputs(_features(spark, root, **params))
-    idx = F.row_number().over(M.series_window()) - 1
-    rows = inputs.withColumn("_i", idx)
-    scored = _score_rows(rows, _pick_models(tables.forecast_models(spark, root)))
-    pred = M.window_prediction("_dots", F.col("_b"), keys=("ticker", "horizon"))
-    scored = scored.withColumn("_p", pred).filter(F.col("_i") >= M.STEPS - 1)
+    scored = M.score_windows(inputs, _pick_models(tables.forecast_models(spark, root))).na.drop(subset=["prediction"])
     actual = F.col("target_close_t1")
     for h in HORIZONS[1:]:
         actual = F.when(F.col("horizon") == h, F.col(f"target_close_t{h}")).otherwise(actual)
-    err = M.unscale_value(F.col("_p"), F.col("y_min"), F.col("y_max")) - actual
+    err = F.col("prediction") - actual
     return scored.groupBy("ticker", "horizon").agg(
         F.count(F.lit(1)).alias("windows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),

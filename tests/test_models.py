@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import add_trading_days
 from candlewick.operators import models as M
 from candlewick.operators.linear import fit_least_squares
+from candlewick.sources.schemas import FORECAST_MODELS
 
 
 def day(i):
@@ -69,10 +70,12 @@ def test_window_scoring_equals_direct_product(spark):
     w = rng.normal(size=M.N_WEIGHTS)
     lo, hi = feats.min(axis=0), feats.max(axis=0)
     rows = [("T", dt.datetime(2020, 1, 1) + dt.timedelta(days=i), [float(v) for v in feats[i]]) for i in range(n)]
-    df = spark.createDataFrame(rows, "ticker string, time timestamp_ntz, features array<double>")
-    lit = lambda a: F.array(*[F.lit(float(v)) for v in a])
-    df = df.withColumn("_d", M.block_dots(F.col("features"), lit(w), lit(lo), lit(hi)))
-    got = [r.p for r in df.withColumn("p", M.window_prediction("_d", F.lit(float(w[-1])))).orderBy("time").collect()]
+    df = spark.createDataFrame([*rows, ("NONE", *rows[0][1:])], "ticker string, time timestamp_ntz, features array<double>")
+    models = spark.createDataFrame(
+        [(None, t, 3, "linear", w.tolist(), lo.tolist(), hi.tolist(), 0.0, 1.0, "ok", None) for t in ("T", "OTHER")], FORECAST_MODELS)
+    scored = M.score_windows(df, models).orderBy("time").collect()
+    assert {(r.ticker, r.horizon) for r in scored} == {("T", 3)}
+    got = [r.prediction for r in scored]
     s = (feats - lo) / np.where(hi - lo == 0, 1, hi - lo)
     for i in range(n):
         if i < 29:
@@ -110,7 +113,7 @@ def test_registry_problems(spark):
         (4, None, 1, "s", ok, [0.0] * 24, [1.0] * 25, 0.0, 1.0, "ok", dt.datetime(2024, 1, 1)),
         (5, "BBB", 1, "s", ok, [0.0] * 25, [1.0] * 25, None, 1.0, "ok", dt.datetime(2024, 1, 1)),
     ]
-    from candlewick.sources.schemas import FORECAST_MODELS
+    from candlewick.sources.schemas import FORECAST_MODELS, FORECAST_MODELS
     got = {r.model_id: r.problem for r in M.registry_problem(spark.createDataFrame(rows, FORECAST_MODELS)).collect()}
     assert got == {1: None, 2: "failed", 3: "bad_weights", 4: "bad_scaler", 5: "bad_scaler"}
 
