@@ -11,7 +11,7 @@ from candlewick.plans import feed, intraday
 from candlewick.sources.schemas import FEED_RECORDS
 from candlewick.streaming import jobs as S
 from candlewick.streaming import live_table as L
-from candlewick.streaming.source import feed_stream
+from candlewick.streaming.source import backlog_stream, feed_stream
 
 NAMES = ["ticks", "minute_bars", "ticker_stats"]
 STARTS = [S.start_tick_landing, S.start_tick_minute_bars, S.start_speed_layer]
@@ -115,3 +115,12 @@ def test_requests_for_one_ticker_and_day_are_spread(spark):
     days = R.day_bars(minutes)
     assert days.count() == R.BUCKETS and days.first()["_bars"][0]["ticker"] == "AAA"
     assert R.request_messages(requests, minutes).where("length(payload) > 100").count() == 20_000
+
+
+def test_a_backlog_batch_has_a_file_for_every_core(spark, scratch):
+    cores, sizes = spark.sparkContext.defaultParallelism, []
+    records = backlog_stream(spark.range(4000).toDF("at"), scratch + "/topic", "at", 2)
+    S.run_to_end(records.writeStream.option("checkpointLocation", scratch + "/ck").trigger(availableNow=True)
+                 .foreachBatch(lambda df, _: sizes.append(df.count())).start())
+    assert len([f for f in os.listdir(scratch + "/topic") if f.endswith(".parquet")]) == 2 * cores
+    assert len(sizes) == 2
