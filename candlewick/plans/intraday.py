@@ -13,7 +13,7 @@ from candlewick.operators import requests as R
 from candlewick.operators import universe as U
 from candlewick.operators.features import dashboard_rows
 from candlewick.plans.daily import DEFAULT_GROUP
-from candlewick.session import new_work_dir, path_exists
+from candlewick.session import materialize, new_work_dir
 from candlewick.sources import tables
 from candlewick.sources.sinks import publish_messages, read_messages
 from candlewick.streaming import jobs as S
@@ -110,11 +110,12 @@ def live_refresh_stats(spark: SparkSession, root: str, work_dir: str | None = No
     work = work_dir or new_work_dir(spark, "live-refresh")
     inbox, topic, log = (S.subdir(work, d) for d in ("requests", "topic", "stats"))
     requests = tables.refresh_requests(spark, root)
-    stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(inbox) \
-        if path_exists(spark, inbox) else backlog_stream(requests, inbox, "request_id", batches)
-    answers = S.start_answers(stream, minute_bars(spark, root), topic, S.subdir(work, "_ck_answers"), available_now=True)
+    stream = backlog_stream(requests, inbox, "request_id", batches)
+    busy = materialize(R.busy_days(R.accepted(R.validate_requests(requests))), "busy-days")
+    days = materialize(R.day_bars(minute_bars(spark, root), busy=busy), "day-bars")  # once, not for every micro-batch
+    answers = S.start_answers(stream, days, busy, topic, S.subdir(work, "_ck_answers"), available_now=True)
     rejected = S.start_rejections(stream, S.subdir(work, "rejected"), S.subdir(work, "_ck_rejected"), available_now=True)
     S.run_to_end(answers)
     S.run_to_end(rejected)
-    S.run_to_end(S.start_speed_layer(topic_stream(spark, topic, 2), log, S.subdir(work, "_ck_stats"), available_now=True))
+    S.run_to_end(S.start_speed_layer(topic_stream(spark, topic), log, S.subdir(work, "_ck_stats"), available_now=True))
     return S.current_stats(spark.read.parquet(log)).select("ticker", "avg_price", "total_volume", "ticks")

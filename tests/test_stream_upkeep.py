@@ -117,6 +117,18 @@ def test_requests_for_one_ticker_and_day_are_spread(spark):
     assert R.request_messages(requests, minutes).where("length(payload) > 100").count() == 20_000
 
 
+def test_only_busy_days_are_copied(spark):
+    at = "timestamp_ntz'2024-12-03 10:00:00'"
+    requests = spark.range(12).selectExpr("id as request_id", f"{at} as requested_at", "if(id < 9, 'AAA', 'BBB') as ticker")
+    minutes = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string").selectExpr(
+        f"{at} as time", "1D as open", "1D as high", "1D as low", "1D as close", "1L as volume", "ticker")
+    busy = R.busy_days(requests, least=5)
+    days = R.day_bars(minutes, busy=busy)
+    assert {r["ticker"]: r["count"] for r in days.groupBy("ticker").count().collect()} == {"AAA": R.BUCKETS, "BBB": 1}
+    found = R.with_bars_so_far(requests, days, busy).collect()
+    assert len(found) == 12 and all(len(r["_bars"]) == 1 for r in found)
+
+
 def test_a_backlog_batch_has_a_file_for_every_core(spark, scratch):
     cores, sizes = spark.sparkContext.defaultParallelism, []
     records = backlog_stream(spark.range(4000).toDF("at"), scratch + "/topic", "at", 2)
