@@ -31,6 +31,12 @@ def test_samples_stay_within_a_ticker():
     assert aligned.y.tolist() == [1, 2, 5, 6] and aligned.windows(np.array([0, 2])).tolist() == [[0, 1], [4, 5]]
 
 
+def test_windows_share_the_memory_of_their_rows():
+    rows = pd.DataFrame({"ticker": ["A"] * 9, "x": [[float(i), -float(i)] for i in range(9)], "y": np.arange(9.0)})
+    every = Samples(rows, steps=3).every
+    assert every.shape == (7, 6) and np.shares_memory(every[0], every[1])
+
+
 def test_trained_models_reach_the_forecasts(spark, market, scratch):
     registry, days = scratch + "/registry", dict(group="ALLSHARE", start="2020-01-01", as_of="2020-12-31")
     pooled = training.train_pooled_model(spark, market, registry, k=2, epochs=2, **days).first()
