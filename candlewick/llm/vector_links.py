@@ -1,16 +1,20 @@
 """Near-duplicate embeddings by search on a flat, robustly pruned neighbour graph.
 
-Vectors of one label are dealt to overlapping shards: each goes to every centre that is nearly
-as close as its closest. Every shard builds a graph of its own, and the adjacency lists of a
-vector are joined into one. The search for a vector's links starts at the shard's medoid and at
-the vector itself, and keeps going from every vector found in range. Links are confirmed by
-their cosine in double precision. A sample compared with all vectors audits the recall.
+Vectors of one label are dealt to cells. Each has its home in the cell of its closest centre and
+visits those whose centre is nearly as close. A task builds the graph of one cell. The search for a
+vector's links starts at the cell's medoid and at the vector itself, and keeps going from every vector
+found in range. Links are confirmed by their cosine in double precision. Those between vectors at home
+in one cell are counted and grouped there; only links between cells leave the task one by one.
+A sample compared with all vectors audits the recall.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,64 +22,91 @@ from candlewick.llm.links import components
 from candlewick.session import materialize, ship_package
 
 COSINE = 0.93
-SHARD, CENTRES = 4096, 16
+CELL, CENTRES = 4096, 16
+SAMPLE = 200_000  # vectors that centres are fitted on, at most
 NEAR, FAR, DEGREE, ALPHA = 24, 24, 16, 1.2
 AUDIT, RECALL = 200, 0.9
+LINKED = "a long, b long, to_a long, to_b long, between boolean"
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Unit vectors in double precision, one row each."""
-    rows = np.array(column.to_pylist(), dtype=np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    rows = np.array(pc.list_flatten(column), np.float64).reshape(len(column), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def deal(rows: DataFrame, margin: float) -> DataFrame:
-    """``rows`` (id, vector, shard) with large shards split until none is over ``SHARD``.
+def by_label(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each label in ``rows``, the places of its vectors and the vectors."""
+    labels = np.array(rows.column("label").to_pylist(), object)
+    for label in set(labels):
+        at = np.flatnonzero(labels == label)
+        yield label, at, matrix(rows.column("vector").take(pa.array(at)))
+
 
-    Centres are drawn by a hash of the id, ``CENTRES`` for each shard. A shard that no longer
-    shrinks, a dense cluster, stays as it is.
+def split_cell(vectors: np.ndarray, n: float, rng: np.random.Generator) -> tuple | None:
+    """Centres for a cell of about ``n`` vectors, of which ``vectors`` are a sample, and its parts.
+
+    None stands for a cell that stays whole: it is small enough, or a cluster too dense to part.
     """
-    ready, last = None, {}
-    while True:
-        sizes = rows.groupBy("shard").agg(F.count("*").alias("n"), F.min_by("n_before", "id").alias("n_before"))
-        large = sizes.where((F.col("n") > SHARD) & (F.col("n") < 0.9 * F.col("n_before")))
-        done = rows.join(large.select("shard"), "shard", "left_anti")
-        ready = done if ready is None else ready.union(done)
-        if large.isEmpty():
-            return ready
-        share = F.pmod(F.xxhash64("id", "shard"), F.lit(1_000_003)) / 1_000_003.0
-        centres = rows.join(large, "shard").where(share < 2.0 * CENTRES / F.col("n")) \
-            .groupBy("shard").agg(F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("id"), "vector"))), 1, CENTRES)["vector"]
-                                  .alias("centres"), F.max("n").alias("n_now"))
-
-        def nearest(batches):
-            for part in batches:
-                if not part.num_rows:
-                    continue
-                vectors, at, child = matrix(part.column("vector")), [], []
-                known: dict = {}
-                for i, (shard, own) in enumerate(zip(part.column("shard").to_pylist(), part.column("centres"))):
-                    if shard not in known:
-                        known[shard] = matrix(pa.array(own.as_py()))
-                    near = known[shard] @ vectors[i]
-                    chosen = np.flatnonzero(near >= near.max() - margin)
-                    at += [i] * len(chosen)
-                    child += [f"{shard}.{c}" for c in chosen]
-                out = part.select(["id", "vector"]).take(pa.array(at, pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(child, pa.string()), part.column("n_now").take(pa.array(at, pa.int64()))],
-                    ["id", "vector", "shard", "n_before"])
-
-        rows = materialize(rows.drop("n_before").join(centres, "shard").mapInArrow(
-            nearest, "id long, vector array<double>, shard string, n_before long"), "shards")
-
-
-def build_graph(table: pa.Table) -> pa.Table:
-    """Adjacency lists of one shard: near and random vectors, pruned to ``DEGREE`` diverse ones."""
-    ids, vectors = table["id"].to_numpy(), matrix(table["vector"])
-    rng, n = np.random.default_rng(3), len(ids)
-    lists = []
+    count = min(CENTRES, int(2 * n / CELL) + 1, len(vectors))
+    if n <= CELL or count < 2:
+        return None
+    centres = vectors[rng.choice(len(vectors), count, replace=False)]
+    home = (vectors @ centres.T).argmax(axis=1)
+    sizes = np.bincount(home, minlength=count)
+    if sizes.max() > 0.9 * len(vectors):
+        return None
+    return centres, [split_cell(vectors[home == i], n * size / len(vectors), rng) for i, size in enumerate(sizes)]
+
+
+def fit_cells(vectors: DataFrame) -> dict[str, tuple | None]:
+    """Nested centres for each label with more than ``CELL`` vectors, from a sample of those."""
+    sizes = vectors.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > CELL)
+    known = {r["label"]: r["n"] for r in sizes.collect()}
+    if not known:
+        return {}
+    share = min(1 / 16, SAMPLE / sum(known.values()))
+    sample = vectors.join(sizes, "label", "left_semi").where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003)
+    rng = np.random.default_rng(5)
+    return {label: split_cell(unit, known[label], rng)
+            for label, _, unit in sorted(by_label(sample.orderBy("id").select("label", "vector").toArrow()), key=lambda x: x[0])}
+
+
+def placed(cell: tuple | None, vectors: np.ndarray, at: np.ndarray, home: np.ndarray, margin: float,
+           name: str = "") -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The cells inside ``cell`` that the vectors ``at`` live in or visit, and who is at home there."""
+    if cell is None:
+        yield name, at, home
+        return
+    near = vectors[at] @ cell[0].T
+    closest, close = near.argmax(axis=1), near >= near.max(axis=1, keepdims=True) - margin
+    for i, part in enumerate(cell[1]):
+        here = np.flatnonzero(close[:, i])
+        if len(here):
+            yield from placed(part, vectors, at[here], home[here] & (closest[here] == i), margin, f"{name}.{i}")
+
+
+def deal(vectors: DataFrame, cells: dict[str, tuple | None], margin: float) -> DataFrame:
+    """``vectors`` (id, label, vector, copies) once for each cell they live in or visit."""
+
+    def run(batches):
+        for part in batches:
+            for label, rows, unit in by_label(part):
+                for name, at, home in placed(cells.get(label), unit, np.arange(len(rows)), np.ones(len(rows), bool), margin):
+                    out = part.select(["id", "label", "vector", "copies"]).take(pa.array(rows[at]))
+                    yield pa.RecordBatch.from_arrays([*out.columns, pa.array([name] * len(at)), pa.array(home)],
+                                                     [*out.schema.names, "cell", "home"])
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.select("id", "label", "vector", "copies").mapInArrow(
+        run, f"id long, label string, vector {kind}, copies long, cell string, home boolean")
+
+
+def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
+    """Neighbours of each vector: near and random ones, pruned to ``DEGREE`` diverse ones, both ways."""
+    rng, n = np.random.default_rng(3), len(vectors)
+    ahead, back = [], []
     for start in range(0, n, 512):
         close = vectors[start:start + 512] @ vectors.T
         top = np.argpartition(-close, min(NEAR, n - 1), axis=1)[:, :NEAR + 1]
@@ -89,33 +120,28 @@ def build_graph(table: pa.Table) -> pa.Table:
                 if free[k] and len(kept) < DEGREE:
                     kept.append(k)
                     free &= ALPHA * apart[k] > 1 - close[row, pool]
-            lists.append(ids[pool[kept]])
-    return pa.table({"id": ids, "near": pa.array(lists, pa.list_(pa.int64()))})
-
-
-def search_graph(table: pa.Table, cosine: float) -> pa.Table:
-    """Links of every vector of one shard, found along the joined adjacency lists."""
-    ids, vectors = table["id"].to_numpy(), matrix(table["vector"])
-    place = {v: i for i, v in enumerate(ids.tolist())}
-    ahead: list[set] = [set() for _ in ids]
-    for i, near in enumerate(table["near"].to_pylist()):
-        for v in near or ():
-            if v in place:
-                ahead[i].add(place[v])
-                ahead[place[v]].add(i)
-    graph = [np.fromiter(a, np.int64, len(a)) for a in ahead]
+            ahead.append(np.full(len(kept), i))
+            back.append(pool[kept])
+    a, b = np.concatenate(ahead), np.concatenate(back)
+    edges = np.unique(np.concatenate([a * n + b, b * n + a]))
+    return np.split(edges % n, np.searchsorted(edges, np.arange(1, n) * n))
+
+
+def search_graph(graph: list[np.ndarray], vectors: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of the vectors ``queries``, found along the graph: query and hit."""
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
     found = []
-    for i, query in enumerate(vectors):
+    for i in queries:
+        query = vectors[i]
         at, best = medoid, vectors[medoid] @ query
         while len(graph[at]):  # down the graph to where the query lies
             close = vectors[graph[at]] @ query
             if close.max() <= best:
                 break
             at, best = int(graph[at][close.argmax()]), close.max()
-        seen = np.zeros(len(ids), bool)
+        seen = np.zeros(len(vectors), bool)
         seen[[i, at]] = True
-        edge, hits = np.unique([i, at]), [np.array([at])] if best >= cosine and at != i else []
+        edge, hits = np.unique([i, at]), [np.array([at] if best >= cosine and at != i else [], np.int64)]
         while len(edge):  # and outwards from all that is in range, with some slack
             edge = np.unique(np.concatenate([graph[e] for e in edge]))
             edge = edge[~seen[edge]]
@@ -123,28 +149,64 @@ def search_graph(table: pa.Table, cosine: float) -> pa.Table:
             close = vectors[edge] @ query
             hits.append(edge[close >= cosine])
             edge = edge[close >= cosine - 0.05]
-        found.append(ids[np.concatenate(hits)] if hits else ids[:0])
-    return pa.table({"id": ids, "links": pa.array(found, pa.list_(pa.int64()))})
+        found.append(np.concatenate(hits))
+    return np.repeat(queries, [len(f) for f in found]), np.concatenate(found)
 
 
-def missed_share(vectors: DataFrame, links: DataFrame, cosine: float) -> float:
-    """Share of the links of ``AUDIT`` sampled vectors that ``links`` lacks, by comparing with all."""
+def lowest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` places, the lowest one that links (a, b) lead to."""
+    low = np.arange(n)
+    while True:
+        now = low.copy()
+        np.minimum.at(now, a, low[b])
+        np.minimum.at(now, b, low[a])
+        now = now[now]
+        if (now == low).all():
+            return low
+        low = now
+
+
+def cell_links(table: pa.Table, cosine: float) -> pa.Table:
+    """Links of the vectors at home in one cell, as ``LINKED``.
+
+    A vector linked to others at home has one row: the smallest id it reaches there as b, and the number
+    of vectors linked to it. Each link to a visitor is a row of its own, ``between`` cells.
+    """
+    table = table.sort_by("id")
+    ids, copies, home = (table[c].to_numpy() for c in ("id", "copies", "home"))
+    queries = np.flatnonzero(home)
+    if not len(queries) or len(ids) < 2:
+        return pa.table({c: pa.array([], pa.bool_() if c == "between" else pa.int64()) for c in ("a", "b", "to_a", "to_b", "between")})
+    vectors = matrix(table["vector"])
+    a, b = search_graph(build_graph(vectors), vectors, queries, cosine)
+    a, b, visits = np.minimum(a, b), np.maximum(a, b), ~home[b]
+    # Rounding may let a link be seen from one side only, so each is counted once for both.
+    inner = np.unique(a[~visits] * len(ids) + b[~visits])
+    x, y = np.divmod(inner, len(ids))
+    linked = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
+    own, low = np.flatnonzero(linked), lowest_linked(len(ids), x, y)
+    a, b = a[visits], b[visits]
+    return pa.table({
+        "a": np.concatenate([ids[own], ids[a]]), "b": np.concatenate([ids[low[own]], ids[b]]),
+        "to_a": np.concatenate([linked[own].astype(np.int64), copies[b]]), "to_b": np.concatenate([own * 0, copies[a]]),
+        "between": np.arange(len(own) + len(a)) >= len(own)})
+
+
+def missed_share(vectors: DataFrame, linked: DataFrame, cosine: float) -> float:
+    """Share of the links of ``AUDIT`` sampled vectors that ``linked`` lacks, by comparing with all."""
     sample = vectors.orderBy(F.xxhash64("id")).limit(AUDIT).select("id", "vector", "label").toArrow()
-    if not sample.num_rows:
-        return 0.0
-    ids, labels, probe = sample["id"].to_numpy(), np.array(sample["label"].to_pylist()), matrix(sample["vector"])
+    probes = {label: (sample["id"].to_numpy()[at], unit) for label, at, unit in by_label(sample)}
 
     def compare(batches):
         for part in batches:
-            if part.num_rows:
-                close = matrix(part.column("vector")) @ probe.T >= cosine
-                close &= np.array(part.column("label").to_pylist())[:, None] == labels
-                a, b = np.nonzero(close)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[b]), part.column("id").take(pa.array(a))], ["id", "other"])
-
-    true = vectors.select("id", "vector", "label").mapInArrow(compare, "id long, other long").where("id <> other")
-    total, hit = true.join(links, "id", "left").agg(
-        F.count("*"), F.count(F.when(F.array_contains("links", F.col("other")), 1))).first()
+            for label, at, unit in by_label(part):
+                if label in probes:
+                    ids, probe = probes[label]
+                    close = (probe @ unit.T >= cosine) & (ids[:, None] != part.column("id").to_numpy()[at])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close @ part.column("copies").to_numpy()[at])], ["id", "n"])
+
+    true = vectors.select("id", "vector", "label", "copies").mapInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    total, hit = true.join(linked, "id", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("linked", F.lit(0))))).first()
     return 1 - hit / total if total else 0.0
 
 
@@ -157,31 +219,26 @@ def link_vectors(df: DataFrame, cosine: float = COSINE) -> DataFrame:
     are searched once. Vectors of different lengths should have different labels.
     """
     ship_package(df.sparkSession)
-    rows = df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), F.col("label").cast("string").alias("label"))
+    key = ["label", "key_a", "key_b"]  # two checksums stand for a vector, which would take far more room
+    rows = df.select("vec_id", F.col("embedding").alias("vector"), F.col("label").cast("string").alias("label"),
+                     F.xxhash64("embedding").alias("key_a"), F.xxhash64(F.lit(1), "embedding").alias("key_b"))
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) \
         & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull()
     good = rows.where(fine)
-    same = materialize(good.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    for margin in (0.15, 0.3, 2.0):
-        start = same.select("id", "vector", F.col("label").alias("shard"), F.lit(1 << 62).alias("n_before"))
-        shards = materialize(deal(start, margin).select("id", "vector", "shard"), "shards")
-        graph = shards.groupBy("shard").applyInArrow(build_graph, "id long, near array<long>") \
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        links = shards.join(graph, "id").groupBy("shard") \
-            .applyInArrow(lambda table: search_graph(table, cosine), "id long, links array<long>") \
-            .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-        links = materialize(links, "links")
-        if missed_share(same, links, cosine) <= 1 - RECALL:
+    same = materialize(good.groupBy(*key).agg(F.min("vec_id").alias("id"), F.any_value("vector").alias("vector"), F.count("*").alias("copies")),
+                       "vectors")
+    cells = fit_cells(same)
+    for margin in (0.05, 0.15, 2.0):
+        found = materialize(deal(same, cells, margin).groupBy("label", "cell").applyInArrow(lambda table: cell_links(table, cosine), LINKED) \
+                            .distinct(), "links")
+        linked = found.select(F.col("a").alias("id"), F.col("to_a").alias("n")).union(found.where("between").select("b", "to_b")) \
+            .groupBy("id").agg(F.sum("n").alias("linked"))
+        if not cells or missed_share(same, linked, cosine) <= 1 - RECALL:
             break
-    pairs = links.select("id", F.explode("links").alias("other"))
-    # Rounding may let a link be seen from one side only.
-    both = pairs.union(pairs.select("other", "id")).distinct()
-    counts = both.join(same.select(F.col("id").alias("other"), "copies"), "other").groupBy("id").agg(F.sum("copies").alias("linked"))
-    groups = components(both.toDF("a", "b")).withColumnRenamed("component", "component_id")
-    classes = same.join(counts, "id", "left").join(groups, "id", "left").select(
-        "label", "vector", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"))
-    out = good.join(classes, ["label", "vector"]).select("vec_id", "n_links", "component_id") \
+    groups = components(found.select("a", "b")).withColumnRenamed("component", "component_id")
+    classes = same.join(linked, "id", "left").join(groups, "id", "left").select(
+        *key, (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    out = good.select("vec_id", *key).join(classes, key).select("vec_id", "n_links", "component_id") \
         .union(rows.where(~F.coalesce(fine, F.lit(False))).select("vec_id", F.lit(0).cast("long"), "vec_id"))
     return out.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 

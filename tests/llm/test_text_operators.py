@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,8 @@ from tokenizers import Tokenizer
 from candlewick.llm import (
     bpe, chat, exact_dedup, language, licenses, minhash, packing, suffix_tree, surrogates, vector_links,
 )
+from candlewick.session import checkpoint_root
+
 
 WORDS = ["the", "river", "stone", "over", "under", "light", "of", "a", "green", "house", "walks", "sings"]
 
@@ -376,6 +379,22 @@ def test_vector_links_match_brute_force(spark):
     assert got == {i: int(n) for i, n in enumerate(links)} | dict.fromkeys(range(50, 55), 0)
 
 
+def test_vector_links_between_cells_take_little_room(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL", 500)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[1000:2000] = vectors[:1000] + rng.normal(size=(1000, 64)) * 0.1
+    vectors[2000:2100] = vectors[0] + rng.normal(size=(100, 64)) * 0.1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = {f for f in Path(root).rglob("*.parquet")}
+    got = {r.vec_id: r.n_links for r in vector_links.link_vectors(table).collect()}
+    written = sum(f.stat().st_size for f in set(Path(root).rglob("*.parquet")) - before if f.is_file())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert got == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= vector_links.COSINE).sum(axis=1))}
+    assert written < 1.5 * vectors.nbytes
+
+
 def test_long_runs_of_parts_do_not_exhaust_the_matcher(spark):
     """Made-up texts in which repeated groups of the patterns match very often."""
     texts = ["a@" + "b." * 30_000 + "org", "Mrs Anna Keller" + " Anna" * 1_000, "+1 " + "212 " * 30_000, "1." * 30_000]
