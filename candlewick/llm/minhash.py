@@ -5,7 +5,8 @@ keeps the number of leading zeros and a few bits after them. Documents that agre
 registers of a band are candidates.
 
 Large groups are never compared pair by pair. Each member of a band's group is first compared
-with one member drawn for that band, which joins most near copies. Only members that are still
+with one member drawn for it, which joins most near copies. Bands share a few orders to draw by, so
+that a document in many bands of one large group meets few members and not one per band. Only members that are still
 apart are then compared with each other: first the likeliest partners, then all the rest.
 There a map of odd and even buckets bounds how far two sets differ, so that hardly any pair below
 the threshold reaches the full comparison and none above it is lost.
@@ -28,6 +29,7 @@ REGISTERS = BANDS * ROWS
 SHINGLE, SIMILAR = 5, 80
 SURE = 4.0           # standard errors by which an estimate may fall short of the threshold
 SLICE = 1_000_000
+DRAWS = 4            # orders in which bands draw the member that others are compared with first
 BLOCK = 1024         # members of a group that one task compares with as many others
 MAP_BITS = 9, 16     # least and greatest size of a parity map, as powers of two
 PROBES = np.random.default_rng(11).integers(0, REGISTERS, (64, REGISTERS))
@@ -260,8 +262,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
     key = ["n_shingles", "set_a", "set_b"]
     classes = made.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("rep"))
     reps = materialize(made.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), "representatives")
-    rows = reps.select("doc_id", F.explode("bands").alias("band"))
-    drawn = F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id"))["doc_id"]
+    rows = reps.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id", F.col("place") % DRAWS), "doc_id"))["doc_id"]
     groups = rows.groupBy("band").agg(drawn.alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = materialize(rows.join(groups, "band"), "bands")
     first = shared.where("doc_id <> leader").select(F.least("doc_id", "leader").alias("a"),
@@ -281,8 +283,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
     made_sets = materialize(texts.mapInArrow(full_sets, "doc_id long, shingles binary, parity binary"), "sets")
     sets = made_sets.select("doc_id", "shingles")
     members = reps.select("doc_id", "registers", "n_shingles").join(made_sets.select("doc_id", "parity"), "doc_id")
-    links = materialize(confirmed(tested, sets, percent), "links")
-    found = materialize(components(links), "components")
+    found = materialize(components(confirmed(tested, sets, percent)), "components")
     for best in (4, None):
         part = F.coalesce("component", "doc_id")
         placed = wide.select("band", "doc_id", "n").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
@@ -297,8 +298,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
         tested = tested.union(pairs)
         more = materialize(confirmed(pairs, sets, percent), "links")
         if not more.isEmpty():
-            links = links.union(more)
-            found = materialize(components(links), "components")
+            found = materialize(components(more.union(found.select("id", "component"))), "components")
     place = classes.join(found.withColumnRenamed("id", "rep"), "rep", "left") \
         .select(*key, F.coalesce("component", "rep").alias("component_id"))
     out = made.select("doc_id", *key).join(place, key, "left")

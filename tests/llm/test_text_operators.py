@@ -366,6 +366,22 @@ OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
     assert {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()} == {0: "MIT", 1: "ISC", 2: None, 3: None, 4: None}
 
 
+def test_near_copies_in_one_group_are_compared_with_few(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [str(rng.random()) for _ in range(400)]
+    texts = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(0, 400, 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared, likely = [], minhash.likely_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "likely_pairs", counted)
+    assert {r.component_id for r in minhash.near_duplicates(docs).collect()} == {0}
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(20, 16))
