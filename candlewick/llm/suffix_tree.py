@@ -3,15 +3,16 @@
 The tree predicts the next word from the longest context it holds, up to ``DEPTH`` words. A context
 stays if its next-word distribution diverges enough from that of the next shorter one. Each
 distribution is smoothed with the shorter one, down to a unigram model over all words, which also
-serves as the base to compare with.
+serves as the base to compare with. Runs of words count from ``LEAST`` training occurrences on, in
+every corpus, so the tree grows with it.
 
-1. Runs of words that occur at least ``LEAST`` times in training are found by mergeable summaries,
-   then counted exactly. The limit is the same for every corpus, so the tree grows with it.
-2. Level by level, runs get their probability after each context, and contexts are tested.
-3. A text's score is a sum over its runs: what a context gives to the words it has not
-   seen, and what a run adds to that. Runs that make up at least ``COMMON`` of all tokens (so at most
-   ``DEPTH + 1`` over ``COMMON``, whatever the corpus's size) are looked up inside the tasks, which
-   spares the join its largest keys. Others are joined, if a map of fixed size says they may count.
+1. Words are counted. Those that make up at least ``COMMON`` of all tokens (so at most one over
+   ``COMMON``, whatever the corpus's size) get short codes.
+2. Each token goes, with the words before it, to the branch of the tree that the word before it
+   leads to. A branch is grown and its tokens are scored in one place, so the tree is never stored.
+   A word before more than ``CROWD`` tokens has several branches, by the second word before; these
+   share its counts of next words.
+3. What the branches found is added up text by text.
 
 Words are told apart by 64-bit hashes. Repeated rows are learnt from and scored each time, a null text
 holds the end token alone, and an empty table gives no rows.
@@ -19,24 +20,36 @@ holds the end token alone, and an empty table gives no rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.frames import text_slices
-from candlewick.llm.frequent_keys import DEALT, bit_map, dealt_keys, frequent_keys, marked
 from candlewick.llm.words import END_WORD, U64, mix, tokens
-from candlewick.session import materialize, ship_package
+from candlewick.session import materialize, new_work_dir, remove_own_folder, ship_package
 
 DEPTH = 3           # words in a context, at most
 LEAST = 2           # training occurrences of a run that counts
-COMMON = 1e-6
+COMMON = 1e-7
 DIVERGENCE = 5.0    # training log-likelihood (nats) that earns a context its place
 DISCOUNT = 0.8      # taken from each count after a context and given to the shorter one
 PRIOR = 1.0         # weight, in tokens, that the shorter context's distribution has at least
 UNSEEN = 0.1        # count given to every word of the unigram model
-SLICE = 2_000_000
+SLICE = 8_000_000
+BRANCH = 1_000_000  # training tokens in a branch, on average
+CROWD = 1_500_000
+MANY = 64           # branches from which on a text's sums are so many that they are sent as 32-bit numbers
+END = END_WORD.view(U64)
+RARE, NONE = (1 << 24) - 1, (1 << 24) - 2  # codes of a word without one, and of no word
+TEXTS = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64())])
+DEALT = "branch long, slice long, size int, data binary"
+FOUND = "slice long, size int, data binary, tree binary, rare binary"
+RARE_WORDS = np.dtype([("text", np.uint32), ("known", np.uint32), ("base", np.float64)])
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,110 +60,271 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def word_runs(texts: list) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The text of each token, and for each size up to ``DEPTH + 1`` the hash of the run that ends at
-    each token and whether it lies in that text.
-
-    The end token of the text before stands for a text's start.
-    """
-    words, text, age = tokens(texts)
-    runs = [words.view(U64)]
-    for _ in range(DEPTH):
-        runs.append(mix(shifted(runs[-1], U64(END_WORD)) * U64(0xD6E8FEB86659FD93) + runs[0]))
-    return text, runs, [age + 2 > size for size in range(DEPTH + 1)]
-
-
 def shifted(x: np.ndarray, first) -> np.ndarray:
     """For each token, the value at the token before; ``first`` for the first."""
     return np.concatenate([[first], x[:-1]]).astype(x.dtype, copy=False)
 
 
-def sent_runs(docs: DataFrame, sizes: range, pairs: np.ndarray | None, parts: int) -> DataFrame:
-    """Hashes of the runs of ``sizes`` words in training whose ``pairs`` may all be frequent."""
+def joined(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Hash of two hashes, in this order."""
+    return mix(x * U64(0xD6E8FEB86659FD93) + y)
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key a place where it stands, and for each place the number of its key."""
+    order = np.argsort(keys)
+    new = np.diff(keys[order], prepend=U64(0)) != 0
+    new[:1] = True
+    group = np.empty(len(keys), np.int32)
+    group[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], group
+
+
+def packed(columns: np.ndarray) -> bytes:
+    """32-bit numbers, one row per column, compressed byte by byte, as high bytes are mostly zero."""
+    planes = np.ascontiguousarray(columns, np.uint32).view(np.uint8).reshape(len(columns), -1, 4)
+    return pa.compress(np.ascontiguousarray(planes.transpose(0, 2, 1)), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, columns * size * 4, "zstd"), np.uint8).reshape(columns, 4, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint32)[:, :, 0]
+
+
+@dataclass
+class Words:
+    """Word counts of the training texts: in all, and of each common word, the most frequent first."""
+
+    size: int
+    distinct: int
+    words: np.ndarray
+    counts: np.ndarray
+
+    def __post_init__(self):
+        self.order = np.argsort(self.words)
+        self.sorted = self.words[self.order]
+        self.branches = self.size // BRANCH + 1
+        self.crowded = int((self.counts > CROWD).sum())  # codes below this one have several branches
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        at, hit = find(self.sorted, words)
+        return np.where(hit, self.order[at] if len(self.order) else 0, RARE).astype(np.uint32)
+
+    def chance(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + UNSEEN) / (self.size + UNSEEN * (self.distinct + 1))
+
+    def first_branch(self, before: np.ndarray) -> np.ndarray:
+        return (joined(before, before) >> U64(32)).astype(np.int64) % self.branches
+
+    def copies(self, code: np.ndarray) -> np.ndarray:
+        """How many branches the word with each code has."""
+        out = np.ones(len(code), np.int64)
+        many = code < self.crowded
+        out[many] = -(-self.counts[code[many]] // CROWD)
+        return out
+
+    def branch(self, code: np.ndarray, before: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (self.first_branch(before) + (joined(second, second) >> U64(32)).astype(np.int64) % self.copies(code)) % self.branches
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """Each word in training and how often it occurs there: word, seen."""
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
-            text, runs, whole = word_runs(rows.column("text").to_pylist())
-            train = ~np.array(rows.column("held_out").to_pylist(), bool)[text]
-            keys, fit = [], train
-            known = None if pairs is None else marked(pairs, runs[1])
-            for size in range(2, sizes.stop):
-                if known is not None:
-                    fit = fit & known if size == 2 else known & shifted(fit, False) & train
-                if size in sizes:
-                    keys.append(runs[size - 1][fit & whole[size - 1]])
-            yield dealt_keys(np.concatenate(keys), parts)
+            words, text, _ = tokens(rows.column("text").to_pylist())
+            words, n = np.unique(words[~np.array(rows.column("held_out").to_pylist(), bool)[text]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "seen"])
 
-    return docs.mapInArrow(run, DEALT)
+    return docs.mapInArrow(run, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
 
 
-def count_runs(docs: DataFrame) -> DataFrame:
-    """All words in training and all longer runs that occur ``LEAST`` times there.
+def branch_counts(docs: DataFrame, counted: DataFrame, known: Words) -> DataFrame:
+    """What a branch can't count by its own tokens: branch, before, word, n, seen.
 
-    Returns size, run, context (the run without its last word), shorter (without its first) and n.
+    ``seen`` is how often a rare word of the branch occurs in training. Where a word has several branches, each
+    is told how often (``n``, else 0) another follows it.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = frequent_keys(sent_runs(docs, range(2, 3), None, parts), LEAST)
-    longer = frequent_keys(sent_runs(docs, range(3, DEPTH + 2), pairs, parts), LEAST)
 
     def run(batches):
         for rows in text_slices(batches, "text", SLICE):
-            text, runs, whole = word_runs(rows.column("text").to_pylist())
-            train = ~np.array(rows.column("held_out").to_pylist(), bool)[text]
-            for size in range(1, DEPTH + 2):
-                fit = train & whole[size - 1]
-                if size > 1:
-                    fit &= marked(pairs if size == 2 else longer, runs[size - 1])
-                at = np.flatnonzero(fit)
-                keys, first, n = np.unique(runs[size - 1][at], return_index=True, return_counts=True)
-                at = at[first]
-                context, shorter = (shifted(runs[size - 2], U64(END_WORD))[at], runs[size - 2][at]) if size > 1 else (keys, keys)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), size, np.int32)), *[pa.array(x.view(np.int64)) for x in (keys, context, shorter, n)]],
-                    ["size", "run", "context", "shorter", "n"])
-
-    return docs.mapInArrow(run, "size int, run long, context long, shorter long, n long") \
-        .groupBy("size", "run", "context", "shorter").agg(F.sum("n").alias("n")).where(f"size = 1 or n >= {LEAST}")
-
-
-def grow_level(runs: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Adds the runs of one size to a tree whose next shorter ones are ``known`` (run, n, p).
-
-    Returns the runs with their probability p, and what contexts and runs add to a score (run, n, tree):
-    a context the share it leaves to the shorter one, a run its gain over that.
+            words, text, _ = tokens(rows.column("text").to_pylist())
+            words = words.view(U64)
+            before, code = shifted(words, END), known.codes(words)
+            second, code_before = shifted(before, END), shifted(code, known.codes(END[None])[0])
+            rare = np.flatnonzero(code == RARE)
+            branch = known.branch(code_before[rare], before[rare], second[rare])
+            once, _ = grouped(joined(words[rare], branch.view(U64)))
+            many = np.flatnonzero((code_before < known.crowded) & ~np.array(rows.column("held_out").to_pylist(), bool)[text])
+            first, group = grouped(joined(before[many], words[many]))
+            many, n, none = many[first], np.bincount(group), np.zeros(len(once), np.int64)
+            columns = ((branch[once], known.first_branch(before[many])), (none, known.copies(code_before[many])),
+                       (none, before[many].view(np.int64)), (words[rare[once]].view(np.int64), words[many].view(np.int64)), (none, n))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["branch", "copies", "before", "word", "n"])
+
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "sent")
+    docs.mapInArrow(run, "branch long, copies long, before long, word long, n long").write.parquet(path)
+    sent = spark.read.parquet(path)
+    after = sent.where("copies > 0").groupBy("branch", "copies", "before", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST) \
+        .withColumn("branch", F.explode(F.expr(f"transform(sequence(0L, copies - 1), i -> (branch + i) % {known.branches})")))
+    counts = materialize(sent.where("copies = 0").unionByName(after).join(counted, "word").select("branch", "before", "word", "n", "seen"), "branch-counts")
+    remove_own_folder(spark, path)
+    return counts
+
+
+def deal_tokens(docs: DataFrame, known: Words) -> DataFrame:
+    """For each slice of texts a row per branch with its tokens, and a row with what is known of the texts themselves."""
+
+    def run(batches):
+        for number, rows in enumerate(text_slices(batches, "text", SLICE)):
+            place = (TaskContext.get().partitionId() << 32) + number
+            words, text, age = tokens(rows.column("text").to_pylist())
+            held_out = np.array(rows.column("held_out").to_pylist(), bool)
+            hashes = [words.view(U64)]
+            codes = [known.codes(hashes[0])]
+            common = codes[0] != RARE
+            base = np.bincount(text[common], np.log10(known.chance(known.counts[codes[0][common]])), rows.num_rows)
+            texts = pa.RecordBatch.from_arrays([
+                rows.column("doc_id"), pa.array(held_out), pa.array(np.bincount(text, minlength=rows.num_rows)),
+                pa.array(np.bincount(text[common], minlength=rows.num_rows)), pa.array(base)], schema=TEXTS)
+            out = [(-1 - place, place, rows.num_rows, texts.serialize().to_pybytes())]
+            run = hashes[0]
+            for _ in range(DEPTH):
+                hashes.append(shifted(hashes[-1], END))
+                codes.append(shifted(codes[-1], known.codes(END[None])[0]))
+                run = joined(run, hashes[-1])
+            branch = known.branch(codes[1], hashes[1], hashes[2])
+            for back in range(2, DEPTH + 1):
+                codes[back][age < back - 1] = NONE
+            # A run that a text repeats is sent once, with its number.
+            first, group = grouped(joined(run, (text * (DEPTH + 1) + np.minimum(age, DEPTH)).view(U64)))
+            n = np.bincount(group)
+            order = np.argsort(first)
+            first, n = first[order], n[order]
+            order = np.argsort(branch[first].astype(np.uint16 if known.branches < 1 << 16 else np.int64), kind="stable")
+            first, n = first[order], n[order]
+            columns = np.stack([*[c[first] for c in codes], text[first], n * 2 + ~held_out[text[first]]]).astype(np.uint32)
+            cuts = np.flatnonzero(np.diff(branch[first], prepend=-1, append=-1))
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                part = columns[:, low:high]
+                rare = b"".join(h[first[low:high][c == RARE]].tobytes() for h, c in zip(hashes, part))
+                part[-2] = np.diff(part[-2], prepend=np.uint32(0))
+                out.append((int(branch[first[low]]), place, high - low, len(rare).to_bytes(8, "little") + rare + packed(part)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                                             ["branch", "slice", "size", "data"])
+
+    return docs.mapInArrow(run, DEALT)
+
+
+def received(known: Words, sizes: list[int], slices: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that ``deal_tokens`` packed, and the hashes of each token's word and those before it."""
+    columns, hashes = np.zeros((DEPTH + 3, sum(sizes)), np.uint32), np.zeros((DEPTH + 1, sum(sizes)), U64)
+    start = 0
+    for size, data in zip(sizes, slices):
+        data, here = data.as_py(), slice(start, start + size)
+        rare = 8 + int.from_bytes(data[:8], "little")
+        part = unpacked(data[rare:], DEPTH + 3, size)
+        codes, to = part[:DEPTH + 1], hashes[:, here]
+        common = codes < NONE
+        to[common] = known.words[codes[common]]
+        to[codes == RARE] = np.frombuffer(data[8:rare], U64)
+        columns[:, here] = part
+        columns[-2, here] = np.cumsum(part[-2])
+        start += size
+    return columns, hashes
+
+
+def deepen(chance: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
+    """The chance of each token's word after ``context``, given that after the next shorter one.
+
+    ``n`` says how often each token occurs in training. ``totals``, where above 0, is how often its context does.
     """
-    shorter = known.select(F.col("run").alias("shorter"), F.col("p").alias("low"))
-    total = known.select(F.col("run").alias("context"), F.col("n").alias("total"))
-    placed = runs.join(shorter, "shorter").select("run", "context", "n", "low")
-    sums = placed.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("taken"), F.sum("n").alias("kept")) \
-        .join(total, "context").withColumn("share", 1 - F.col("taken") / (F.col("total") + PRIOR))
-    own = (F.col("n") - DISCOUNT) / (F.col("total") + PRIOR) + F.col("share") * F.col("low")
-    placed = materialize(placed.join(sums, "context").withColumn("own", own), "placed")
-    gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("low"))) + F.max(F.col("total") - F.col("kept")) * F.log(F.max("share"))
-    stay = materialize(placed.groupBy("context").agg(F.max("total").alias("total"), F.max("share").alias("share"), gain.alias("gain"))
-                       .where(F.col("gain") >= DIVERGENCE), "contexts")
-    placed = placed.join(stay.select("context", "gain"), "context", "left")
-    added = placed.where("gain is not null").select("run", "n", F.log10(F.col("own") / F.col("low") / F.col("share")).alias("tree"))
-    return placed.select("run", "n", F.when(F.col("gain").isNull(), F.col("low")).otherwise(F.col("own")).alias("p")), \
-        added.unionByName(stay.select(F.col("context").alias("run"), F.col("total").alias("n"), F.log10("share").alias("tree")))
-
-
-def learn(docs: DataFrame) -> tuple[DataFrame, int, int]:
-    """The tree as what each run adds to a text's scores: run, n, known, base, tree. Also the number
-    of training tokens, and of distinct ones."""
-    runs = materialize(count_runs(docs), "runs")
-    words = runs.where("size = 1")
-    size, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    level = words.select("run", "n", ((F.col("n") + UNSEEN) / (size + UNSEEN * (distinct + 1))).alias("p"))
-    parts = [level.select("run", "n", F.lit(1).alias("known"), F.log10("p").alias("base"), F.log10("p").alias("tree"))]
-    for length in range(2, DEPTH + 2):
-        level, added = grow_level(runs.where(F.col("size") == length), level)
-        parts.append(added.select("run", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "tree"))
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    tree = every.groupBy("run").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "tree")])
-    return materialize(tree, "tree"), size, distinct
+    run_at, run = grouped(joined(context, word))
+    at, context = grouped(context)
+    total = np.bincount(context, n)
+    if totals is not None:
+        total = np.where(totals[at] > 0, totals[at], total)
+    count = np.bincount(run, n)
+    kept = np.flatnonzero(count >= LEAST)
+    of, low, k = context[run_at[kept]], chance[run_at[kept]], count[kept]
+    share = 1 - np.bincount(of, k - DISCOUNT, len(at)) / (total + PRIOR)
+    own = (k - DISCOUNT) / (total[of] + PRIOR)
+    gain = np.bincount(of, k * np.log(own / low + share[of]), len(at)) + (total - np.bincount(of, k, len(at))) * np.log(share)
+    stays = gain >= DIVERGENCE
+    added = np.zeros(len(count))
+    added[kept] = own
+    return np.where(stays[context], added[run] + share[context] * chance, chance)
+
+
+def score_branch(known: Words, slices: pa.Table, counts: pa.Table) -> pa.Table:
+    """Grows one branch and scores its tokens: for each slice, the sums of its texts."""
+    names = ["slice", "size", "data", "tree", "rare"]
+    if not slices.num_rows or slices.column("branch")[0].as_py() < 0:
+        return pa.table([*[slices.column(c) for c in names[:3]], *[pa.nulls(slices.num_rows, pa.binary())] * 2], names)
+    sizes = slices.column("size").to_pylist()
+    columns, hashes = received(known, sizes, slices.column("data"))
+    codes, text, n, trained = columns[:DEPTH + 1], columns[-2].copy(), columns[-1] >> 1, (columns[-1] >> 1) * (columns[-1] & 1)
+
+    before, word, after, seen = (counts.column(c).to_numpy() for c in ("before", "word", "n", "seen"))
+    rare, once = np.unique(word[after == 0].view(U64), return_index=True)
+    at, hit = find(rare, hashes[0])
+    count = np.where(hit, seen[after == 0][once][at] if len(rare) else 0, 0)
+    common = codes[0] != RARE
+    count[common] = known.counts[codes[0][common]]
+
+    # Words with several branches are counted by what was sent, not by the tokens here.
+    sent, crowded = after > 0, codes[1] < known.crowded
+    before, word = before[sent].view(U64), word[sent].view(U64)
+    totals = known.counts[codes[1][crowded]]
+    whole = [c != NONE for c in codes]
+    del columns, codes
+    chance, context = known.chance(count), hashes[1]
+    if crowded.any():
+        total = np.zeros(len(count), np.int64)
+        total[crowded] = totals
+        chance = deepen(np.concatenate([chance, known.chance(seen[sent])]), np.concatenate([context, before]), np.concatenate([hashes[0], word]),
+                        np.concatenate([np.where(crowded, 0, trained), after[sent]]),
+                        np.concatenate([total, known.counts[known.codes(before)]]))[:len(count)]
+    else:
+        chance = deepen(chance, context, hashes[0], trained)
+    for size in range(2, DEPTH + 1):
+        context, at = joined(context, hashes[size]), whole[size]
+        chance[at] = deepen(chance[at], context[at], hashes[0][at], trained[at])
+
+    key = np.repeat(np.arange(len(sizes)) << 32, sizes) + text
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    tree = np.add.reduceat(n * np.log10(chance), starts).astype(np.float64 if known.branches < MANY else np.float32)
+    more = np.flatnonzero(~common & (count > 0))
+    told = np.zeros(len(more), RARE_WORDS)
+    told["text"], told["known"], told["base"] = text[more], n[more], n[more] * np.log10(known.chance(count[more]))
+    ends = np.cumsum(sizes)
+    cuts, more_cuts = np.searchsorted(starts, [0, *ends]), np.searchsorted(more, [0, *ends])
+    parts = list(zip(cuts[:-1], cuts[1:], more_cuts[:-1], more_cuts[1:]))
+    return pa.table([
+        slices.column("slice"), pa.array([b - a for a, b, _, _ in parts], pa.int32()),
+        pa.array([packed(np.diff(text[starts[a:b]], prepend=np.uint32(0))[None]) for a, b, _, _ in parts], pa.binary()),
+        pa.array([tree[a:b].tobytes() for a, b, _, _ in parts], pa.binary()),
+        pa.array([told[a:b].tobytes() for _, _, a, b in parts], pa.binary())], names)
+
+
+def add_up(known: Words, found: pa.Table) -> pa.Table:
+    """The scores of one slice's texts, from what was known of them and the sums of all branches."""
+    own = found.filter(pc.is_null(found.column("tree")))
+    texts = pa.ipc.read_record_batch(own.column("data")[0].as_py(), TEXTS)
+    size = texts.num_rows
+    n_known, base, tree = texts.column("known").to_numpy().copy(), texts.column("base").to_numpy().copy(), np.zeros(size)
+    for part in found.filter(pc.is_valid(found.column("tree"))).to_pylist():
+        at = np.cumsum(unpacked(part["data"], 1, part["size"])[0])
+        tree[at] += np.frombuffer(part["tree"], np.float64 if known.branches < MANY else np.float32)
+        rare = np.frombuffer(part["rare"], RARE_WORDS)
+        n_known += np.bincount(rare["text"], rare["known"], size).astype(np.int64)
+        base += np.bincount(rare["text"], rare["base"], size)
+    n_tokens = texts.column("n_tokens").to_numpy()
+    base += (n_tokens - n_known) * np.log10(known.chance(0))
+    return pa.table([texts.column("doc_id"), texts.column("held_out"), texts.column("n_tokens"), pa.array(n_known),
+                     pa.array(np.full(size, known.size)), pa.array(base), pa.array(tree)],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -161,45 +335,14 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", (~F.coalesce(train, F.lit(False))).alias("held_out"))
-    tree, size, distinct = learn(docs)
-    common = tree.where(F.col("n") >= size * COMMON).drop("n").toArrow().to_pandas().sort_values("run")
-    table, *values = (common[c].to_numpy() for c in ("run", "known", "base", "tree"))
-    rare = tree.where(F.col("n") < size * COMMON).drop("n")
-    bits = bit_map(rare.select(F.col("run").alias("key")))
-
-    def run(batches):
-        for rows in text_slices(batches, "text", SLICE):
-            text, runs, whole = word_runs(rows.column("text").to_pylist())
-            n = rows.num_rows
-            sums, left = np.zeros((3, n)), []
-            for keys, fit in zip(runs, whole):
-                at, hit = find(table, keys.view(np.int64))
-                hit &= fit
-                for total, value in zip(sums, values):
-                    total += np.bincount(text[hit], value[at[hit]], n)
-                other = np.flatnonzero(fit & ~hit & marked(bits, keys))
-                left.append((text[other], keys[other].view(np.int64)))
-            owner, keys = (np.concatenate(x) for x in zip(*left))
-            order = np.argsort(owner, kind="stable")
-            offsets = np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                rows.column("doc_id"), rows.column("held_out"), pa.array(np.bincount(text, minlength=n)), *map(pa.array, sums),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order]))],
-                ["doc_id", "held_out", "n_tokens", "known", "base", "tree", "rare"])
-
-    scored = materialize(docs.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, known double, base double, "
-                                              "tree double, rare array<long>")
-                         .withColumn("row", F.monotonically_increasing_id()), "scores")
-    more = scored.select("row", F.explode("rare").alias("run")).join(rare, "run") \
-        .groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "tree")])
-
-    def total(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
-
-    unseen = (F.col("n_tokens") - total("known")) * float(np.log10(UNSEEN / (size + UNSEEN * (distinct + 1))))
-    return scored.join(more, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", total("known").cast("long").alias("n_known"), F.lit(size).cast("long").alias("train_tokens"),
-        (total("base") + unseen).alias("base_score"), (total("tree") + unseen).alias("score"))
+    counted = materialize(count_words(docs), "words")
+    size, distinct = counted.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+    common = counted.where(F.col("seen") >= size * COMMON).toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
+    known = Words(size, distinct, common.column("word").to_numpy().view(U64), common.column("seen").to_numpy())
+    found = deal_tokens(docs, known).groupBy("branch").cogroup(branch_counts(docs, counted, known).groupBy("branch")) \
+        .applyInArrow(lambda slices, counts: score_branch(known, slices, counts), FOUND)
+    return found.groupBy("slice").applyInArrow(
+        lambda parts: add_up(known, parts), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark, root: str) -> DataFrame:

@@ -218,6 +218,28 @@ def test_suffix_tree_base_is_exact_and_context_helps(docs, texts):
         assert r.n_known == r.train_tokens == 0 and r.score == pytest.approx(r.base_score)
 
 
+def test_suffix_tree_scores_do_not_depend_on_its_branches(docs, monkeypatch):
+    """With small branches, rare words without codes and frequent words in several branches, scores stay the same."""
+    def scores():
+        return {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+
+    whole = scores()
+    for name, value in {"BRANCH": 500, "CROWD": 150, "COMMON": 0.02, "SLICE": 5000}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    for i, r in scores().items():
+        assert r[:5] == whole[i][:5]
+        assert (r.base_score, r.score) == pytest.approx((whole[i].base_score, whole[i].score))
+
+
+def test_suffix_tree_sends_little(spark, docs):
+    """Tokens on their way to the branches take less than a quarter of their plain 64-bit hashes."""
+    many = docs.where("doc_id = 24").select("doc_id", "text", F.lit(False).alias("held_out"))
+    words = suffix_tree.count_words(many).toArrow().to_pandas().sort_values("seen", ascending=False)
+    known = suffix_tree.Words(int(words.seen.sum()), len(words), words.word.to_numpy().view(np.uint64), words.seen.to_numpy())
+    sent = suffix_tree.deal_tokens(many, known).where("branch >= 0").agg(F.sum("size"), F.sum(F.length("data"))).first()
+    assert sent[0] > 3000 and sent[1] < sent[0] * (suffix_tree.DEPTH + 1) * 8 / 4
+
+
 def scores_by_hand(words, train):
     """Log10 probability of each text after a plain tree of dictionaries."""
     runs = Counter()
