@@ -40,7 +40,7 @@ DIVERGENCE = 5.0    # training log-likelihood (nats) that earns a context its pl
 DISCOUNT = 0.8      # taken from each count after a context and given to the shorter one
 PRIOR = 1.0         # weight, in tokens, that the shorter context's distribution has at least
 UNSEEN = 0.1        # count given to every word of the unigram model
-SLICE = 8_000_000
+SLICE = 4_000_000
 BRANCH = 1_000_000  # training tokens in a branch, on average
 CROWD = 1_500_000
 MANY = 64           # branches from which on a text's sums are so many that they are sent as 32-bit numbers
