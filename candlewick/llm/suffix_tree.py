@@ -41,9 +41,10 @@ DISCOUNT = 0.8      # taken from each count after a context and given to the sho
 PRIOR = 1.0         # weight, in tokens, that the shorter context's distribution has at least
 UNSEEN = 0.1        # count given to every word of the unigram model
 SLICE = 4_000_000
-BRANCH = 1_000_000  # training tokens in a branch, on average
-CROWD = 1_500_000
-MANY = 64           # branches from which on a text's sums are so many that they are sent as 32-bit numbers
+BRANCH = 500_000    # training tokens in a branch, on average
+CROWD = 750_000
+BUNDLE = 8          # branches grown by one task, one after the other, so that a text gets one sum for all
+MANY = 64           # bundles from which on a text's sums are so many that they are sent as 32-bit numbers
 END = END_WORD.view(U64)
 RARE, NONE = (1 << 24) - 1, (1 << 24) - 2  # codes of a word without one, and of no word
 TEXTS = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64())])
@@ -104,6 +105,7 @@ class Words:
         self.order = np.argsort(self.words)
         self.sorted = self.words[self.order]
         self.branches = self.size // BRANCH + 1
+        self.bundles = self.branches // BUNDLE + 1
         self.crowded = int((self.counts > CROWD).sum())  # codes below this one have several branches
 
     def codes(self, words: np.ndarray) -> np.ndarray:
@@ -257,11 +259,12 @@ def deepen(chance: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndar
     return np.where(stays[context], added[run] + share[context] * chance, chance)
 
 
-def score_branch(known: Words, slices: pa.Table, counts: pa.Table) -> pa.Table:
-    """Grows one branch and scores its tokens: for each slice, the sums of its texts."""
-    names = ["slice", "size", "data", "tree", "rare"]
-    if not slices.num_rows or slices.column("branch")[0].as_py() < 0:
-        return pa.table([*[slices.column(c) for c in names[:3]], *[pa.nulls(slices.num_rows, pa.binary())] * 2], names)
+def score_branch(known: Words, place: np.ndarray, slices: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Grows one branch and scores its tokens.
+
+    Returns texts (the slice's ``place``, then 32 bits for the place there) with their sums, and texts with what their
+    known rare words add to the base. A text may come several times.
+    """
     sizes = slices.column("size").to_pylist()
     columns, hashes = received(known, sizes, slices.column("data"))
     codes, text, n, trained = columns[:DEPTH + 1], columns[-2].copy(), columns[-1] >> 1, (columns[-1] >> 1) * (columns[-1] & 1)
@@ -292,18 +295,40 @@ def score_branch(known: Words, slices: pa.Table, counts: pa.Table) -> pa.Table:
         context, at = joined(context, hashes[size]), whole[size]
         chance[at] = deepen(chance[at], context[at], hashes[0][at], trained[at])
 
-    key = np.repeat(np.arange(len(sizes)) << 32, sizes) + text
+    key = np.repeat(place << 32, sizes) + text
     starts = np.flatnonzero(np.diff(key, prepend=-1))
-    tree = np.add.reduceat(n * np.log10(chance), starts).astype(np.float64 if known.branches < MANY else np.float32)
     more = np.flatnonzero(~common & (count > 0))
     told = np.zeros(len(more), RARE_WORDS)
     told["text"], told["known"], told["base"] = text[more], n[more], n[more] * np.log10(known.chance(count[more]))
-    ends = np.cumsum(sizes)
-    cuts, more_cuts = np.searchsorted(starts, [0, *ends]), np.searchsorted(more, [0, *ends])
+    return key[starts], np.add.reduceat(n * np.log10(chance), starts), key[more], told
+
+
+def score_bundle(known: Words, slices: pa.Table, counts: pa.Table) -> pa.Table:
+    """Scores the tokens of several branches: for each slice, the sums of its texts."""
+    names = ["slice", "size", "data", "tree", "rare"]
+    if not slices.num_rows or slices.column("branch")[0].as_py() < 0:
+        return pa.table([*[slices.column(c) for c in names[:3]], *[pa.nulls(slices.num_rows, pa.binary())] * 2], names)
+    places, place = np.unique(slices.column("slice").to_numpy(), return_inverse=True)
+    branch, counted = slices.column("branch").to_numpy(), counts.column("branch").to_numpy()
+    texts, tree, owners, told = np.zeros(0, np.int64), np.zeros(0), [], []
+    for one in np.unique(branch):
+        at = branch == one
+        more_texts, more, owner, rare = score_branch(known, place[at], slices.filter(pa.array(at)), counts.filter(pa.array(counted == one)))
+        texts = np.concatenate([texts, more_texts])
+        first, group = grouped(texts.view(U64))
+        texts, tree = texts[first], np.bincount(group, np.concatenate([tree, more]))
+        owners.append(owner)
+        told.append(rare)
+    owners, told = np.concatenate(owners), np.concatenate(told)
+    order = np.argsort(owners)
+    told, tree = told[order], tree.astype(np.float64 if known.bundles < MANY else np.float32)
+    ends = np.arange(len(places) + 1) << 32
+    cuts, more_cuts = np.searchsorted(texts, ends), np.searchsorted(owners[order], ends)
+    texts = (texts & 0xFFFFFFFF).astype(np.uint32)
     parts = list(zip(cuts[:-1], cuts[1:], more_cuts[:-1], more_cuts[1:]))
     return pa.table([
-        slices.column("slice"), pa.array([b - a for a, b, _, _ in parts], pa.int32()),
-        pa.array([packed(np.diff(text[starts[a:b]], prepend=np.uint32(0))[None]) for a, b, _, _ in parts], pa.binary()),
+        pa.array(places), pa.array([b - a for a, b, _, _ in parts], pa.int32()),
+        pa.array([packed(np.diff(texts[a:b], prepend=np.uint32(0))[None]) for a, b, _, _ in parts], pa.binary()),
         pa.array([tree[a:b].tobytes() for a, b, _, _ in parts], pa.binary()),
         pa.array([told[a:b].tobytes() for _, _, a, b in parts], pa.binary())], names)
 
@@ -316,7 +341,7 @@ def add_up(known: Words, found: pa.Table) -> pa.Table:
     n_known, base, tree = texts.column("known").to_numpy().copy(), texts.column("base").to_numpy().copy(), np.zeros(size)
     for part in found.filter(pc.is_valid(found.column("tree"))).to_pylist():
         at = np.cumsum(unpacked(part["data"], 1, part["size"])[0])
-        tree[at] += np.frombuffer(part["tree"], np.float64 if known.branches < MANY else np.float32)
+        tree[at] += np.frombuffer(part["tree"], np.float64 if known.bundles < MANY else np.float32)
         rare = np.frombuffer(part["rare"], RARE_WORDS)
         n_known += np.bincount(rare["text"], rare["known"], size).astype(np.int64)
         base += np.bincount(rare["text"], rare["base"], size)
@@ -339,8 +364,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     size, distinct = counted.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     common = counted.where(F.col("seen") >= size * COMMON).toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
     known = Words(size, distinct, common.column("word").to_numpy().view(U64), common.column("seen").to_numpy())
-    found = deal_tokens(docs, known).groupBy("branch").cogroup(branch_counts(docs, counted, known).groupBy("branch")) \
-        .applyInArrow(lambda slices, counts: score_branch(known, slices, counts), FOUND)
+    bundle = F.expr(f"if(branch < 0, branch, branch % {known.bundles})").alias("bundle")
+    found = deal_tokens(docs, known).groupBy(bundle).cogroup(branch_counts(docs, counted, known).groupBy(bundle)) \
+        .applyInArrow(lambda slices, counts: score_bundle(known, slices, counts), FOUND)
     return found.groupBy("slice").applyInArrow(
         lambda parts: add_up(known, parts), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
