@@ -43,6 +43,7 @@ UNSEEN = 0.1        # count given to every word of the unigram model
 SLICE = 4_000_000
 BRANCH = 500_000    # training tokens in a branch, on average
 CROWD = 750_000
+GATHER = 500_000    # counts that a task adds up before it sends them
 BUNDLE = 8          # branches grown by one task, one after the other, so that a text gets one sum for all
 MANY = 64           # bundles from which on a text's sums are so many that they are sent as 32-bit numbers
 END = END_WORD.view(U64)
@@ -71,11 +72,19 @@ def joined(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return mix(x * U64(0xD6E8FEB86659FD93) + y)
 
 
+def paired(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Two 32-bit numbers as one of 64 bits."""
+    both = x.astype(U64)
+    both <<= U64(32)
+    both |= y
+    return both
+
+
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key a place where it stands, and for each place the number of its key."""
     order = np.argsort(keys)
-    new = np.diff(keys[order], prepend=U64(0)) != 0
-    new[:1] = True
+    keys, new = keys[order], np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
     group = np.empty(len(keys), np.int32)
     group[order] = np.cumsum(new, dtype=np.int32) - 1
     return order[new], group
@@ -148,7 +157,14 @@ def branch_counts(docs: DataFrame, counted: DataFrame, known: Words) -> DataFram
     is told how often (``n``, else 0) another follows it.
     """
 
+    def added_up(parts):
+        branch, copies, before, word, n = (np.concatenate(c) for c in zip(*parts))
+        first, group = grouped(joined(joined(before.view(U64), word.view(U64)), branch.view(U64)))
+        columns = *[c[first] for c in (branch, copies, before, word)], np.bincount(group, n).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["branch", "copies", "before", "word", "n"])
+
     def run(batches):
+        parts = []
         for rows in text_slices(batches, "text", SLICE):
             words, text, _ = tokens(rows.column("text").to_pylist())
             words = words.view(U64)
@@ -162,7 +178,12 @@ def branch_counts(docs: DataFrame, counted: DataFrame, known: Words) -> DataFram
             many, n, none = many[first], np.bincount(group), np.zeros(len(once), np.int64)
             columns = ((branch[once], known.first_branch(before[many])), (none, known.copies(code_before[many])),
                        (none, before[many].view(np.int64)), (words[rare[once]].view(np.int64), words[many].view(np.int64)), (none, n))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["branch", "copies", "before", "word", "n"])
+            parts.append([np.concatenate(c) for c in columns])
+            if sum(len(p[0]) for p in parts) >= GATHER:
+                yield added_up(parts)
+                parts = []
+        if parts:
+            yield added_up(parts)
 
     spark = docs.sparkSession
     path = new_work_dir(spark, "sent")
@@ -183,80 +204,93 @@ def deal_tokens(docs: DataFrame, known: Words) -> DataFrame:
             place = (TaskContext.get().partitionId() << 32) + number
             words, text, age = tokens(rows.column("text").to_pylist())
             held_out = np.array(rows.column("held_out").to_pylist(), bool)
-            hashes = [words.view(U64)]
-            codes = [known.codes(hashes[0])]
-            common = codes[0] != RARE
-            base = np.bincount(text[common], np.log10(known.chance(known.counts[codes[0][common]])), rows.num_rows)
+            words = np.concatenate([np.full(DEPTH, END), words.view(U64)])
+            codes = known.codes(words)
+            # For each token its word and those before it, without a copy.
+            words, codes = ([x[DEPTH - back:len(x) - back] for back in range(DEPTH + 1)] for x in (words, codes))
+            common = np.flatnonzero(codes[0] != RARE)
+            of = text[common]
+            base = np.bincount(of, np.log10(known.chance(known.counts[codes[0][common]])), rows.num_rows)
             texts = pa.RecordBatch.from_arrays([
                 rows.column("doc_id"), pa.array(held_out), pa.array(np.bincount(text, minlength=rows.num_rows)),
-                pa.array(np.bincount(text[common], minlength=rows.num_rows)), pa.array(base)], schema=TEXTS)
+                pa.array(np.bincount(of, minlength=rows.num_rows)), pa.array(base)], schema=TEXTS)
             out = [(-1 - place, place, rows.num_rows, texts.serialize().to_pybytes())]
-            run = hashes[0]
-            for _ in range(DEPTH):
-                hashes.append(shifted(hashes[-1], END))
-                codes.append(shifted(codes[-1], known.codes(END[None])[0]))
-                run = joined(run, hashes[-1])
-            branch = known.branch(codes[1], hashes[1], hashes[2])
-            for back in range(2, DEPTH + 1):
-                codes[back][age < back - 1] = NONE
             # A run that a text repeats is sent once, with its number.
-            first, group = grouped(joined(run, (text * (DEPTH + 1) + np.minimum(age, DEPTH)).view(U64)))
+            run = (text * (DEPTH + 1) + np.minimum(age, DEPTH)).view(U64)
+            for word in words:
+                run = joined(run, word)
+            first, group = grouped(run)
             n = np.bincount(group)
             order = np.argsort(first)
             first, n = first[order], n[order]
-            order = np.argsort(branch[first].astype(np.uint16 if known.branches < 1 << 16 else np.int64), kind="stable")
-            first, n = first[order], n[order]
-            columns = np.stack([*[c[first] for c in codes], text[first], n * 2 + ~held_out[text[first]]]).astype(np.uint32)
-            cuts = np.flatnonzero(np.diff(branch[first], prepend=-1, append=-1))
+            branch = known.branch(codes[1][first], words[1][first], words[2][first])
+            order = np.argsort(branch.astype(np.uint16 if known.branches < 1 << 16 else np.int64), kind="stable")
+            first, n, branch = first[order], n[order], branch[order]
+            columns = np.empty((DEPTH + 3, len(first)), np.uint32)
+            for back, code in enumerate(codes):
+                columns[back] = code[first]
+                columns[back, age[first] < back - 1] = NONE
+            columns[-2], columns[-1] = text[first], n * 2 + ~held_out[text[first]]
+            cuts = np.flatnonzero(np.diff(branch, prepend=-1, append=-1))
             for low, high in zip(cuts[:-1], cuts[1:]):
                 part = columns[:, low:high]
-                rare = b"".join(h[first[low:high][c == RARE]].tobytes() for h, c in zip(hashes, part))
+                rare = b"".join(h[first[low:high][c == RARE]].tobytes() for h, c in zip(words, part))
                 part[-2] = np.diff(part[-2], prepend=np.uint32(0))
-                out.append((int(branch[first[low]]), place, high - low, len(rare).to_bytes(8, "little") + rare + packed(part)))
+                out.append((int(branch[low]), place, high - low, len(rare).to_bytes(8, "little") + rare + packed(part)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                                              ["branch", "slice", "size", "data"])
 
     return docs.mapInArrow(run, DEALT)
 
 
-def received(known: Words, sizes: list[int], slices: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that ``deal_tokens`` packed, and the hashes of each token's word and those before it."""
-    columns, hashes = np.zeros((DEPTH + 3, sum(sizes)), np.uint32), np.zeros((DEPTH + 1, sum(sizes)), U64)
+def received(known: Words, slices: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that ``deal_tokens`` packed, and how often each rare word occurs in training.
+
+    Rare words are numbered from ``RARE`` + 1 on, so that 32 bits tell all words of a branch apart. After the tokens
+    come the pairs of words in ``counts``, as tokens with one word before them.
+    """
+    sizes, words = slices.column("size").to_pylist(), counts.column("word").to_numpy().view(U64)
+    code, pairs, start = known.codes(words), np.flatnonzero(counts.column("n").to_numpy()), 0
+    columns, rare = np.full((DEPTH + 3, sum(sizes) + len(pairs)), NONE, np.uint32), []
+    for size, data in zip(sizes, slices.column("data")):
+        data = memoryview(data.as_buffer())
+        cut = 8 + int.from_bytes(data[:8], "little")
+        part = columns[:, start:start + size]
+        part[:] = unpacked(data[cut:], DEPTH + 3, size)
+        np.cumsum(part[-2], out=part[-2])
+        rare.append(np.frombuffer(data[8:cut], U64))
+        start += size
+    table = np.unique(np.concatenate([words[code == RARE], *rare]))
     start = 0
-    for size, data in zip(sizes, slices):
-        data, here = data.as_py(), slice(start, start + size)
-        rare = 8 + int.from_bytes(data[:8], "little")
-        part = unpacked(data[rare:], DEPTH + 3, size)
-        codes, to = part[:DEPTH + 1], hashes[:, here]
-        common = codes < NONE
-        to[common] = known.words[codes[common]]
-        to[codes == RARE] = np.frombuffer(data[8:rare], U64)
-        columns[:, here] = part
-        columns[-2, here] = np.cumsum(part[-2])
+    for size, hashes in zip(sizes, rare):
+        codes = columns[:DEPTH + 1, start:start + size]
+        codes[codes == RARE] = np.searchsorted(table, hashes) + (RARE + 1)
         start += size
-    return columns, hashes
+    seen, at = np.zeros(len(table), np.int64), np.searchsorted(table, words[code == RARE])
+    seen[at] = counts.column("seen").to_numpy()[code == RARE]
+    code[code == RARE] = at + (RARE + 1)
+    columns[0, start:] = code[pairs]
+    columns[1, start:] = known.codes(counts.column("before").to_numpy()[pairs].view(U64))
+    return columns, seen
 
 
-def deepen(chance: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
-    """The chance of each token's word after ``context``, given that after the next shorter one.
+def deepen(chance: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray, total: np.ndarray) -> None:
+    """Turns the chance of each token's word after a context into that after the next longer one, ``context``.
 
-    ``n`` says how often each token occurs in training. ``totals``, where above 0, is how often its context does.
+    ``n`` says how often each token occurs in training, ``total`` how often each context does.
     """
-    run_at, run = grouped(joined(context, word))
-    at, context = grouped(context)
-    total = np.bincount(context, n)
-    if totals is not None:
-        total = np.where(totals[at] > 0, totals[at], total)
+    run_at, run = grouped(paired(context, word))
     count = np.bincount(run, n)
     kept = np.flatnonzero(count >= LEAST)
     of, low, k = context[run_at[kept]], chance[run_at[kept]], count[kept]
-    share = 1 - np.bincount(of, k - DISCOUNT, len(at)) / (total + PRIOR)
+    share = 1 - np.bincount(of, k - DISCOUNT, len(total)) / (total + PRIOR)
     own = (k - DISCOUNT) / (total[of] + PRIOR)
-    gain = np.bincount(of, k * np.log(own / low + share[of]), len(at)) + (total - np.bincount(of, k, len(at))) * np.log(share)
+    gain = np.bincount(of, k * np.log(own / low + share[of]), len(total)) + (total - np.bincount(of, k, len(total))) * np.log(share)
     stays = gain >= DIVERGENCE
     added = np.zeros(len(count))
-    added[kept] = own
-    return np.where(stays[context], added[run] + share[context] * chance, chance)
+    added[kept] = own * stays[of]
+    chance *= np.where(stays, share, 1)[context]
+    chance += added[run]
 
 
 def score_branch(known: Words, place: np.ndarray, slices: pa.Table, counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -265,42 +299,42 @@ def score_branch(known: Words, place: np.ndarray, slices: pa.Table, counts: pa.T
     Returns texts (the slice's ``place``, then 32 bits for the place there) with their sums, and texts with what their
     known rare words add to the base. A text may come several times.
     """
-    sizes = slices.column("size").to_pylist()
-    columns, hashes = received(known, sizes, slices.column("data"))
-    codes, text, n, trained = columns[:DEPTH + 1], columns[-2].copy(), columns[-1] >> 1, (columns[-1] >> 1) * (columns[-1] & 1)
-
-    before, word, after, seen = (counts.column(c).to_numpy() for c in ("before", "word", "n", "seen"))
-    rare, once = np.unique(word[after == 0].view(U64), return_index=True)
-    at, hit = find(rare, hashes[0])
-    count = np.where(hit, seen[after == 0][once][at] if len(rare) else 0, 0)
-    common = codes[0] != RARE
-    count[common] = known.counts[codes[0][common]]
-
-    # Words with several branches are counted by what was sent, not by the tokens here.
-    sent, crowded = after > 0, codes[1] < known.crowded
-    before, word = before[sent].view(U64), word[sent].view(U64)
-    totals = known.counts[codes[1][crowded]]
-    whole = [c != NONE for c in codes]
-    del columns, codes
-    chance, context = known.chance(count), hashes[1]
-    if crowded.any():
-        total = np.zeros(len(count), np.int64)
-        total[crowded] = totals
-        chance = deepen(np.concatenate([chance, known.chance(seen[sent])]), np.concatenate([context, before]), np.concatenate([hashes[0], word]),
-                        np.concatenate([np.where(crowded, 0, trained), after[sent]]),
-                        np.concatenate([total, known.counts[known.codes(before)]]))[:len(count)]
-    else:
-        chance = deepen(chance, context, hashes[0], trained)
-    for size in range(2, DEPTH + 1):
-        context, at = joined(context, hashes[size]), whole[size]
-        chance[at] = deepen(chance[at], context[at], hashes[0][at], trained[at])
-
-    key = np.repeat(place << 32, sizes) + text
+    columns, seen = received(known, slices, counts)
+    sizes = slices.column("size").to_numpy()
+    size, word = sizes.sum(), columns[0]
+    common = word < RARE
+    chance = np.empty(len(word))
+    chance[common] = known.chance(known.counts)[word[common]]
+    chance[~common] = known.chance(seen)[word[~common] - (RARE + 1)]
+
+    # Words with several branches are counted by the pairs that were sent, not by the tokens here.
+    after = counts.column("n").to_numpy()
+    trained = np.multiply(columns[-1] >> 1, columns[-1] & 1, dtype=float)
+    trained[columns[1] < known.crowded] = 0
+    trained[size:] = after[after > 0]
+    at, context = grouped(columns[1])
+    total, before = np.bincount(context, trained), columns[1, at]
+    total[before < known.crowded] = known.counts[before[before < known.crowded]]
+    deepen(chance, context, word, trained, total)
+
+    columns, word, chance, context, common = columns[:, :size], word[:size], chance[:size], context[:size], common[:size]
+    n, trained = columns[-1] >> 1, (columns[-1] >> 1) * (columns[-1] & 1)
+    for back in columns[2:DEPTH + 1]:
+        trained[back == NONE] = 0
+        context = grouped(paired(context, back))[1]
+        deepen(chance, context, word, trained, np.bincount(context, trained))
+
+    np.log10(chance, out=chance)
+    chance *= n
+    key = np.repeat(place << 32, sizes)
+    key += columns[-2]
     starts = np.flatnonzero(np.diff(key, prepend=-1))
-    more = np.flatnonzero(~common & (count > 0))
+    more = np.flatnonzero(~common)
+    count = seen[word[more] - (RARE + 1)]
+    more, count = more[count > 0], count[count > 0]
     told = np.zeros(len(more), RARE_WORDS)
-    told["text"], told["known"], told["base"] = text[more], n[more], n[more] * np.log10(known.chance(count[more]))
-    return key[starts], np.add.reduceat(n * np.log10(chance), starts), key[more], told
+    told["text"], told["known"], told["base"] = columns[-2, more], n[more], n[more] * np.log10(known.chance(count))
+    return key[starts], np.add.reduceat(chance, starts), key[more], told
 
 
 def score_bundle(known: Words, slices: pa.Table, counts: pa.Table) -> pa.Table:

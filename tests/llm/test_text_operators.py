@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -240,6 +241,31 @@ def test_suffix_tree_sends_little(spark, docs):
     assert sent[0] > 3000 and sent[1] < sent[0] * (suffix_tree.DEPTH + 1) * 8 / 4
 
 
+def test_suffix_tree_grows_a_branch_in_little_memory(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit(False).alias("held_out"), F.expr(
+        "concat_ws(' ', transform(sequence(1, 3000), i -> concat('w', pmod(hash(id, i), 1 + pmod(hash(i, id), 5000)))))").alias("text"))
+    counted = suffix_tree.count_words(docs)
+    words = counted.toArrow().to_pandas().sort_values("seen", ascending=False)
+    known = suffix_tree.Words(int(words.seen.sum()), len(words), words.word.to_numpy().view(np.uint64), words.seen.to_numpy())
+    slices, counts = suffix_tree.deal_tokens(docs, known).where("branch >= 0").toArrow(), suffix_tree.branch_counts(docs, counted, known).toArrow()
+    tracemalloc.start()
+    suffix_tree.score_branch(known, np.arange(slices.num_rows), slices, counts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = sum(slices.column("size").to_pylist())
+    assert size > 250_000 and most < 140 * size
+
+
+def test_suffix_tree_tells_a_branch_of_a_rare_word_once(docs, monkeypatch):
+    """However many slices a task reads, it adds up what it sends."""
+    monkeypatch.setattr(suffix_tree, "SLICE", 500)
+    one = docs.select("doc_id", "text", F.lit(False).alias("held_out")).coalesce(1)
+    counted = suffix_tree.count_words(one)
+    known = suffix_tree.Words(counted.agg(F.sum("seen")).first()[0], counted.count(), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    counts = suffix_tree.branch_counts(one, counted, known)
+    assert counts.count() == counts.select("branch", "before", "word").distinct().count() == counted.count()
+
+
 def scores_by_hand(words, train):
     """Log10 probability of each text after a plain tree of dictionaries."""
     runs = Counter()
